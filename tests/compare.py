@@ -39,12 +39,12 @@ def _norm(v):
         return (3, v.isoformat())
     if isinstance(v, dt.date):
         return (3, v.isoformat())
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return (4, tuple(sorted((str(k), _norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return (5, tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return (6, tuple(_norm(x) for x in v.asDict().values()))
     return (7, str(v))
 
 
