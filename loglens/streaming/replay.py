@@ -1,0 +1,123 @@
+"""Replaying a table partitioned by ``batch_id`` as a stream, one batch per micro-batch.
+
+Offset logs record which rows each micro-batch of a log stream read. To
+rebuild stateful results (running totals, per-batch counts) with Spark's own
+state store and checkpoints, the rows are written once as a table partitioned
+by ``batch_id`` and read back through this source: micro-batch k delivers
+exactly the rows of batch ``first + k``. Files are read in parallel, one input
+partition per file, as Arrow record batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from ..sources.state import OffsetStore, _fs
+
+FORMAT = "loglens_batch_replay"
+
+
+class _FilePartition(InputPartition):
+    def __init__(self, path: str, batch_id: int):
+        self.path = path
+        self.batch_id = batch_id
+
+
+class BatchReplaySource(DataSource):
+    """Options: ``path`` (table partitioned by batch_id), ``first`` and ``last``
+    batch ids, and ``state`` (file keeping the highest offset handed out)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return self.options["schema"]
+
+    def streamReader(self, schema):
+        return _ReplayReader(self.options, schema)
+
+
+class _ReplayReader(DataSourceStreamReader):
+    def __init__(self, options: dict, schema):
+        self.path = options["path"].rstrip("/")
+        self.first = int(options["first"])
+        self.last = int(options["last"])
+        self.store = OffsetStore(options["state"])
+        self.schema = schema
+        saved = self.store.load()
+        self.handed = saved["batch"] if saved else self.first - 1
+
+    def initialOffset(self) -> dict:
+        return {"batch": self.first - 1}
+
+    def latestOffset(self) -> dict:
+        # One batch per trigger: every call moves the end on by exactly one.
+        if self.handed < self.last:
+            self.handed += 1
+            self.store.save({"batch": self.handed})
+        return {"batch": self.handed}
+
+    def partitions(self, start: dict, end: dict):
+        from pyarrow import fs
+
+        filesystem, root = _fs(self.path)
+        parts = []
+        for b in range(int(start["batch"]) + 1, int(end["batch"]) + 1):
+            folder = f"{root}/batch_id={b}"
+            if filesystem.get_file_info(folder).type == fs.FileType.NotFound:
+                continue
+            for info in filesystem.get_file_info(fs.FileSelector(folder)):
+                if info.is_file and info.base_name.endswith(".parquet"):
+                    parts.append(_FilePartition(info.path, b))
+        return parts
+
+    def read(self, partition: _FilePartition):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        filesystem, _ = _fs(self.path)
+        names = [f.name for f in self.schema.fields if f.name != "batch_id"]
+        table = pq.read_table(partition.path, columns=names, filesystem=filesystem)
+        for rb in table.to_batches():
+            cols = []
+            for f in self.schema.fields:
+                if f.name == "batch_id":
+                    cols.append(pa.array([partition.batch_id] * rb.num_rows, pa.int64()))
+                else:
+                    cols.append(rb.column(rb.schema.get_field_index(f.name)))
+            yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in self.schema.fields])
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(BatchReplaySource)
+
+
+def write_batches(rows: DataFrame, path: str) -> None:
+    """Store rows partitioned by ``batch_id`` for replay.
+
+    The rebalance groups rows of a batch into few files while AQE splits a
+    batch that holds a large share of all rows (a long backfill) over tasks.
+    """
+    rows.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(path)
+
+
+def replay_stream(spark: SparkSession, path: str, schema: str, first: int, last: int,
+                  state: str) -> DataFrame:
+    """Stream the stored batches ``first..last`` in order, one per micro-batch."""
+    register(spark)
+    return (spark.readStream.format(FORMAT).option("path", path).option("schema", schema)
+            .option("first", str(first)).option("last", str(last)).option("state", state).load())
+
+
+def batch_span(batches: DataFrame) -> tuple[int, int] | None:
+    """(first, last) batch id of a table of batches, or None when it is empty."""
+    row = batches.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    return int(row["lo"]), int(row["hi"])

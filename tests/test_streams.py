@@ -33,3 +33,17 @@ def test_ranges_never_move_back(spark, sf001):
             assert r["range_start"] == prev + 1
         assert r["range_end"] >= r["range_start"] - 1
         last[r["checkpoint_id"]] = r["range_end"]
+
+
+STATEFUL = [
+    ("word_count_per_batch", jobs.word_count_per_batch, jobs.WORD_COUNT_PER_BATCH_SQL),
+    ("running_word_count_updates", jobs.running_word_count_updates, jobs.RUNNING_WORD_COUNT_UPDATES_SQL),
+    ("running_word_count", jobs.running_word_count, jobs.RUNNING_WORD_COUNT_SQL),
+    ("merge_batches_into_archive", jobs.merge_batches_into_archive, jobs.MERGE_BATCHES_INTO_ARCHIVE_SQL),
+    ("late_entry_repair", jobs.late_entry_repair, jobs.LATE_ENTRY_REPAIR_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", STATEFUL, ids=[c[0] for c in STATEFUL])
+def test_replayed_batches_match_reference_sql(spark, odd, name, job, sql):
+    assert_same(job(spark, odd), duck(odd), sql)
