@@ -35,7 +35,7 @@ def distinct_words(entries: DataFrame, by: tuple[str, ...], rsd: float | None =
     toks = words(entries, keep=by)
     if rsd is not None:
         return toks.groupBy(*by).agg(F.approx_count_distinct("value", rsd).alias("distinct_words"))
-    return (toks.groupBy(*by, "value").agg().groupBy(*by)
+    return (toks.select(*by, "value").distinct().groupBy(*by)
             .agg(F.count(F.lit(1)).alias("distinct_words")))
 
 
