@@ -190,3 +190,10 @@ WITH c AS (SELECT stream_id, value, count(*) AS count
 n AS (SELECT stream_id, sum(count) AS n FROM c GROUP BY 1)
 SELECT c.stream_id, c.value, c.count FROM c JOIN n ON c.stream_id = n.stream_id WHERE c.count * 100 >= n.n
 """
+
+
+def log_template_mining(spark: SparkSession, folder: str) -> DataFrame:
+    """Templates of log lines (constant words, variable slots) with line counts per stream."""
+    from ..operators.templates import mine_templates
+
+    return mine_templates(_lines(spark, folder).select("stream_id", "value"))

@@ -104,3 +104,18 @@ def test_sample_sizes_and_membership(spark, odd):
     over = counts_s.join(counts_all, [counts_s[c].eqNullSafe(counts_all[c]) for c in lines.columns], "left") \
         .where(F.col("n").isNull() | (F.col("m") > F.col("n")))
     assert over.count() == 0
+
+
+def test_template_mining_groups_variable_words(spark):
+    from loglens.operators.templates import mine_templates
+
+    # Made-up lines: one shape with a varying user name, one with numbers, one constant line.
+    names = ["ann", "bob", "cyd", "dee", "eve", "fay", "gus", "hal", "ivy", "jon"]
+    rows = [(1, f"login ok for {n} from web") for n in names]
+    rows += [(1, f"request {i} took {i * 3}ms") for i in range(20)]
+    rows += [(2, "disk full"), (2, "disk full"), (2, None), (2, "   ")]
+    got = {(r["template"], r["stream_id"]): r["lines"]
+           for r in mine_templates(spark.createDataFrame(rows, "stream_id bigint, value string")).collect()}
+    assert got == {("login ok for <*> from web", 1): 10, ("request <*> took <*>", 1): 20, ("disk full", 2): 2}
+    lines = spark.createDataFrame(rows, "stream_id bigint, value string")
+    assert sum(got.values()) == lines.where("trim(value) <> ''").count()
