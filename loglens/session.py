@@ -39,11 +39,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     survive the loss of any executor. The setting must name storage that every
     node sees; it is required rather than guessed.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) \
-        or spark.conf.get("spark.checkpoint.dir", None) \
-        or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # One machine runs every task in local mode, so its own disk is shared storage.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="loglens-"))
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage every node can reach")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
