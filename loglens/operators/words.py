@@ -51,13 +51,28 @@ def word_bigrams(entries: DataFrame) -> DataFrame:
             .groupBy("first", "second").agg(F.count(F.lit(1)).alias("count")))
 
 
+def top_k(rows: DataFrame, group: str, k: int, order: list, salt_of=None, salts: int = 64) -> DataFrame:
+    """Rows ranked 1..k per ``group`` by ``order`` (a total order), with a ``rank`` column.
+
+    Ranking runs twice: first within (group, salt) slices, keeping each
+    slice's top k, then per group over those survivors only. The result is
+    exact, since a group's top k are among its slices' top k, and a group
+    with many rows is ranked by many tasks instead of one.
+    """
+    if salt_of is not None:
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_of), F.lit(salts)))
+        first = Window.partitionBy(group, "_salt").orderBy(*order)
+        rows = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_salt", "_r")
+    w = Window.partitionBy(group).orderBy(*order)
+    return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
+        .withColumn("rank", F.col("rank").cast("int"))
+
+
 def top_words(counts: DataFrame, group: str, k: int, count_col: str = "count") -> DataFrame:
     """The ``k`` most frequent words per ``group``, ties by word code point order.
 
-    ``counts`` is already aggregated (one row per group and word), so the
-    window sorts distinct words only, never raw token rows.
+    ``counts`` is already aggregated (one row per group and word); see
+    ``top_k`` for how a group with a huge vocabulary is spread over tasks.
     """
-    w = Window.partitionBy(group).orderBy(F.col(count_col).desc(), F.col("value").asc())
-    return (counts.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select(group, F.col("rank").cast("int").alias("rank"), "value", count_col))
+    ranked = top_k(counts, group, k, [F.col(count_col).desc(), F.col("value").asc()], salt_of=F.col("value"))
+    return ranked.select(group, "rank", "value", count_col)

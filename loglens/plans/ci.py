@@ -86,9 +86,9 @@ def run_terms_tfidf(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     n_docs = tf.select("run_id").distinct().agg(F.count(F.lit(1)).alias("N"))
     scored = (tf.join(df, "value").crossJoin(F.broadcast(n_docs))
               .select("run_id", "value", (F.col("tf") * F.log(F.col("N") / F.col("df"))).alias("tfidf")))
-    w = Window.partitionBy("run_id").orderBy(F.col("tfidf").desc(), F.col("value").asc())
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("run_id", F.col("rank").cast("int").alias("rank"), "value", "tfidf"))
+    ranked = words.top_k(scored, "run_id", k, [F.col("tfidf").desc(), F.col("value").asc()],
+                         salt_of=F.col("value"))
+    return ranked.select("run_id", "rank", "value", "tfidf")
 
 
 def run_duration_percentiles_by_job(spark: SparkSession, folder: str) -> DataFrame:

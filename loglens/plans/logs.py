@@ -252,15 +252,12 @@ GROUP BY 1, 2
 
 def topk_streams_by_volume_daily(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` streams with the most bytes per UTC day."""
-    from pyspark.sql.window import Window
-
     daily = (_lines(spark, folder)
              .groupBy(floor_ns("ts", NS_PER_DAY).alias("d"), "stream_id")
              .agg(F.sum(utf8_bytes("value")).alias("bytes"), F.count(F.lit(1)).alias("lines")))
-    w = Window.partitionBy("d").orderBy(F.col("bytes").desc(), F.col("stream_id").asc())
-    return (daily.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(ns_to_date("d").alias("day"), F.col("rank").cast("int").alias("rank"),
-                    "stream_id", "bytes", "lines"))
+    ranked = words.top_k(daily, "d", k, [F.col("bytes").desc(), F.col("stream_id").asc()],
+                         salt_of=F.col("stream_id"))
+    return ranked.select(ns_to_date("d").alias("day"), "rank", "stream_id", "bytes", "lines")
 
 
 TOPK_STREAMS_BY_VOLUME_DAILY_SQL = f"""
