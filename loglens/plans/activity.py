@@ -197,3 +197,10 @@ def log_template_mining(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.templates import mine_templates
 
     return mine_templates(_lines(spark, folder).select("stream_id", "value"))
+
+DISTINCT_WORDS_PER_HOST_DAY_APPROX_SQL = f"""
+SELECT host, day, count(DISTINCT value) AS distinct_words
+FROM (SELECT s.labels['hostname'] AS host, {_sql.ns_day('l.ts')} AS day, unnest({_sql.tokens('l.value')}) AS value
+      FROM log_lines l LEFT JOIN log_streams s ON l.stream_id = s.stream_id)
+GROUP BY 1, 2
+"""

@@ -59,3 +59,5 @@ FROM (SELECT unnest({_sql.tokens('l.value')}) AS value
       WHERE s.labels['hostname'] = 'ci-runner-01.build.invalid' AND l.ts >= 1709251200000000000)
 GROUP BY value
 """
+
+LIVE_TAIL_REFRESH_SQL = CI_HOST_WORD_COUNT_STREAM_SQL

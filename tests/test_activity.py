@@ -20,6 +20,8 @@ SQL_CASES = [
     ("parse_json_lines", jobs.parse_json_lines, jobs.PARSE_JSON_LINES_SQL),
     ("level_counts_daily", jobs.level_counts_daily, jobs.LEVEL_COUNTS_DAILY_SQL),
     ("heavy_hitter_words_per_stream", jobs.heavy_hitter_words_per_stream, jobs.HEAVY_HITTER_WORDS_PER_STREAM_SQL),
+    ("distinct_words_per_host_day_approx", jobs.distinct_words_per_host_day_approx,
+     jobs.DISTINCT_WORDS_PER_HOST_DAY_APPROX_SQL),
 ]
 
 
