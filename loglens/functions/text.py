@@ -43,7 +43,3 @@ def ascii_lower(value: Column | str) -> Column:
     """Lower-case ASCII letters only; every other character is left as it is."""
     return F.translate(_col(value), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
-
-def trim_ascii_spaces(value: Column | str) -> Column:
-    """Remove leading and trailing U+0020 only."""
-    return F.trim(_col(value))

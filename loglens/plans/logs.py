@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import contains_error, utf8_bytes, ascii_lower, tokens
+from ..functions.text import ascii_lower, contains_error, utf8_bytes
 from ..functions.times import (NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE, bucket_start,
                                floor_ns, ns_to_date)
 from ..operators import filters, words
-from ..operators.joins import broadcast_if_small
 from ..operators.labels import attach_labels, label_value
 from ..tables import read_table
 from . import _sql
