@@ -43,33 +43,27 @@ def time_range(entries: DataFrame, start_ns: int, end_ns: int, column: str = "ts
 def oldest_first(entries: DataFrame) -> DataFrame:
     """Entries with ``pos``, their 1-based place by (ts, value, stream_id, received_ns).
 
-    Values sort by code point with nulls first. The numbering is a global sort
-    (range-partitioned by Spark) followed by ``zipWithIndex``-style offsets
-    computed per partition, so no single task holds all rows.
+    Values sort by code point with nulls first. Rows are range-partitioned
+    once; each partition's row count (no sort needed) gives its offset, and
+    the rows are numbered after a sort within their partition, so no single
+    task holds or numbers all rows. Rows equal in all four columns take
+    consecutive places in either order.
     """
     order = [F.col("ts").asc(), F.col("value").asc_nulls_first(),
              F.col("stream_id").asc(), F.col("received_ns").asc()]
     cols = ["ts", "stream_id", "value", "received_ns"]
-    ranked = entries.select(*cols).orderBy(*order)
-    return _number_sorted(ranked, "pos").select("pos", *cols)
-
-
-def _number_sorted(sorted_df: DataFrame, name: str) -> DataFrame:
-    """Add a 1-based consecutive row number to an already sorted DataFrame.
-
-    Uses the partition index and the row's place within its partition; the
-    per-partition counts are a tiny aggregate, joined back by broadcast.
-    """
-    with_pid = sorted_df.withColumn("_pid", F.spark_partition_id()) \
-                        .withColumn("_mid", F.monotonically_increasing_id())
-    # monotonically_increasing_id = (partition index << 33) + place in partition.
-    with_pid = with_pid.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")
-                                      .rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    offsets = offsets.fillna(0, ["_off"])
-    numbered = with_pid.join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(name, F.col("_off") + F.col("_local") + 1).drop("_pid", "_mid", "_local", "_off")
+    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = entries.select(*cols).repartitionByRange(parts, *order)
+    counts = ranged.groupBy(F.spark_partition_id().alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # monotonically_increasing_id = (partition index << 33) + place within the partition.
+    local = (ranged.sortWithinPartitions(*order)
+             .withColumn("_pid", F.spark_partition_id())
+             .withColumn("_local", F.monotonically_increasing_id()
+                         - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    numbered = local.join(F.broadcast(offsets), "_pid")
+    return numbered.select((F.col("_off") + F.col("_local") + 1).alias("pos"), *cols)
 
 
 def line_contains(entries: DataFrame, substring: str) -> DataFrame:
