@@ -50,8 +50,12 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def json_object(value: Column) -> Column:
-    """VARIANT of a line that is one whole JSON object, else null."""
-    doc = F.try_parse_json(value)
+    """VARIANT of a line that is one whole JSON object, else null.
+
+    Only lines whose first non-whitespace character is '{' are parsed at all.
+    """
+    looks = F.coalesce(value.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    doc = F.when(looks, F.try_parse_json(value))
     return F.when(F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)), doc)
 
 
