@@ -12,7 +12,7 @@ from ..operators.joins import broadcast_if_small
 from ..operators.labels import selector_matches, streams_with_pairs
 from ..operators.queries import parse_settings, stream_queries
 from ..session import scratch_path
-from ..tables import LOG_LINES_SCHEMA, stream_table
+from ..tables import LOG_LINES_SCHEMA, read_table, stream_table
 from .replay import replay_stream, write_batches
 from .sinks import run
 from .wordcount import run_running_word_count
@@ -50,11 +50,13 @@ def stream_to_table(rows: DataFrame, table: str, partition_by: tuple[str, ...] =
 
 
 def run_stream_logs(spark: SparkSession, folder: str, table: str | None = None,
-                    by_day: bool = False) -> DataFrame:
-    """Stream every matching entry into a table and return the table once drained."""
-    lines = stream_table(spark, folder, "log_lines", LOG_LINES_SCHEMA)
-    from ..tables import read_table
+                    by_day: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream every matching entry into a table and return the table once drained.
 
+    Rerunning on the same table resumes from its checkpoint and adds only
+    entries of files that arrived since.
+    """
+    lines = stream_table(spark, folder, "log_lines", LOG_LINES_SCHEMA, max_files_per_trigger)
     rows = selected_stream(lines, read_table(spark, folder, "log_streams"), read_table(spark, folder, "log_queries"))
     schema = STREAM_ROWS
     if by_day:
@@ -67,20 +69,19 @@ def run_stream_logs(spark: SparkSession, folder: str, table: str | None = None,
 
 def host_word_count_stream(spark: SparkSession, folder: str, hostname: str, start_ns: int,
                            processing_time: str = "10 seconds", show: int = 0,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, out: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word count of one host's entries from ``start_ns``, refreshed on a timer.
 
     The whole count table is emitted after every batch; the query stops
     cleanly once it has caught up with the input.
     """
-    from ..tables import read_table
-
     if not hostname:
         raise ValueError("a hostname is required")
-    lines = stream_table(spark, folder, "log_lines", LOG_LINES_SCHEMA)
+    lines = stream_table(spark, folder, "log_lines", LOG_LINES_SCHEMA, max_files_per_trigger)
     ids = broadcast_if_small(streams_with_pairs(read_table(spark, folder, "log_streams"), {"hostname": hostname}))
     entries = lines.join(ids, "stream_id").where(F.col("ts") >= F.lit(int(start_ns))).select("ts", "value")
-    return run_running_word_count(spark, entries, "host_word_count", checkpoint=checkpoint,
+    return run_running_word_count(spark, entries, "host_word_count", checkpoint=checkpoint, out=out,
                                   processing_time=processing_time, show=show)
 
 

@@ -36,3 +36,45 @@ def test_error_windows_respect_watermark(spark, odd):
     lines = spark.read.parquet(f"{odd}/log_lines.parquet")
     from loglens.functions.text import contains_error
     assert got.agg(F.sum("errors")).first()[0] <= lines.where(contains_error("value")).count()
+
+
+def _split_tables(spark, src: str, dst: str, files: int, take: int) -> None:
+    """Copy the small tables, and the first ``take`` of ``files`` slices of log_lines as separate files."""
+    for name in ("log_streams", "log_queries"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.mode("overwrite").parquet(f"{dst}/{name}.parquet")
+    lines = spark.read.parquet(f"{src}/log_lines.parquet").withColumn("_k", F.pmod(F.xxhash64("ts", "value"), F.lit(files)))
+    for k in range(take):
+        (lines.where(F.col("_k") == k).drop("_k").coalesce(1)
+         .write.mode("append").parquet(f"{dst}/log_lines.parquet"))
+
+
+def test_table_stream_exactly_once_over_batches_and_restart(spark, odd, tmp_path):
+    from loglens.streaming import jobs as stream_jobs
+
+    folder, table = str(tmp_path / "tables"), str(tmp_path / "table")
+    _split_tables(spark, odd, folder, files=4, take=2)
+    stream_jobs.run_stream_logs(spark, folder, table=table, by_day=True, max_files_per_trigger=1)
+    _split_tables(spark, odd, folder, files=4, take=0)
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet").withColumn("_k", F.pmod(F.xxhash64("ts", "value"), F.lit(4)))
+    for k in (2, 3):
+        (lines.where(F.col("_k") == k).drop("_k").coalesce(1)
+         .write.mode("append").parquet(f"{folder}/log_lines.parquet"))
+    final = stream_jobs.run_stream_logs(spark, folder, table=table, by_day=True, max_files_per_trigger=1)
+    assert_same(final, duck(odd), jobs.STREAM_LOGS_TO_TABLE_SQL)
+
+
+def test_host_count_survives_restart_between_files(spark, sf001, tmp_path):
+    from loglens.streaming import jobs as stream_jobs
+
+    folder = str(tmp_path / "tables")
+    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    _split_tables(spark, sf001, folder, files=3, take=1)
+    run = lambda: stream_jobs.host_word_count_stream(spark, folder, jobs.DEFAULT_HOST, jobs.DEFAULT_START_NS,
+                                                     processing_time="1 second", checkpoint=ckpt, out=out,
+                                                     max_files_per_trigger=1)
+    run()
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet").withColumn("_k", F.pmod(F.xxhash64("ts", "value"), F.lit(3)))
+    for k in (1, 2):
+        (lines.where(F.col("_k") == k).drop("_k").coalesce(1)
+         .write.mode("append").parquet(f"{folder}/log_lines.parquet"))
+    assert_same(run(), duck(sf001), jobs.CI_HOST_WORD_COUNT_STREAM_SQL)
