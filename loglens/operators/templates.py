@@ -32,8 +32,8 @@ def masked_words(value) -> "F.Column":
 def _slots(shapes: DataFrame, cluster: str, max_distinct: int, min_share: float) -> DataFrame:
     """cluster, slots (array of positions that vary) from weighted distinct shapes."""
     sizes = shapes.groupBy(cluster).agg(F.count(F.lit(1)).alias("_shapes"))
-    per_pos = (shapes.select(cluster, F.posexplode("words").alias("pos", "w"))
-               .groupBy(cluster, "pos").agg(F.approx_count_distinct("w").alias("_d")))
+    per_pos = (shapes.select(cluster, F.posexplode("words").alias("pos", "w")).distinct()
+               .groupBy(cluster, "pos").agg(F.count(F.lit(1)).alias("_d")))
     varying = (per_pos.join(sizes, cluster)
                .where((F.col("_d") > max_distinct) & (F.col("_d") > F.col("_shapes") * F.lit(min_share))))
     return varying.groupBy(cluster).agg(F.collect_set("pos").alias("slots"))
@@ -48,15 +48,23 @@ def _apply(shapes: DataFrame, slots: DataFrame, cluster: str) -> DataFrame:
 
 def mine_templates(entries: DataFrame, passes: int = 3, max_distinct: int = 8,
                    min_share: float = 0.05) -> DataFrame:
-    """template_id, template, stream_id, lines for every entry with words."""
+    """template_id, template, stream_id, lines for every entry with words.
+
+    Clusters are keyed by 64-bit hashes (of the word count and first word,
+    later of the whole template), so a long line does not copy its text onto
+    every one of its word positions.
+    """
     shapes = (entries.where(F.col("value").isNotNull())
               .select("stream_id", masked_words(F.col("value")).alias("words"))
               .where(F.size("words") > 0)
               .groupBy("stream_id", "words").agg(F.count(F.lit(1)).alias("n")))
-    shapes = shapes.withColumn("_c", F.concat_ws(" ", F.size("words").cast("string"), F.col("words")[0]))
+    shapes = shapes.withColumn("_c", F.xxhash64(F.size("words"), F.col("words")[0])).checkpoint()
     for _ in range(passes):
+        # Each pass reads its input twice (slots and lines); the checkpoint keeps
+        # the plan from doubling with every pass.
         shapes = _apply(shapes, _slots(shapes, "_c", max_distinct, min_share), "_c")
         shapes = (shapes.groupBy("stream_id", "words").agg(F.sum("n").alias("n"))
-                  .withColumn("_c", F.concat_ws(" ", "words")))
-    return (shapes.groupBy("_c", "stream_id").agg(F.sum("n").cast("bigint").alias("lines"))
-            .select(F.xxhash64("_c").alias("template_id"), F.col("_c").alias("template"), "stream_id", "lines"))
+                  .withColumn("_c", F.xxhash64("words"))).checkpoint()
+    template = F.concat_ws(" ", "words")
+    return (shapes.groupBy("words", "stream_id").agg(F.sum("n").cast("bigint").alias("lines"))
+            .select(F.xxhash64(template).alias("template_id"), template.alias("template"), "stream_id", "lines"))
