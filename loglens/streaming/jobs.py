@@ -14,7 +14,7 @@ from ..operators.queries import parse_settings, stream_queries
 from ..session import scratch_path
 from ..tables import LOG_LINES_SCHEMA, read_table, stream_table
 from .replay import replay_stream, write_batches
-from .sinks import run
+from .sinks import run, state_partitions
 from .wordcount import run_running_word_count
 
 STREAM_ROWS = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("ts", T.LongType()),
@@ -81,8 +81,9 @@ def host_word_count_stream(spark: SparkSession, folder: str, hostname: str, star
     lines = stream_table(spark, folder, "log_lines", LOG_LINES_SCHEMA, max_files_per_trigger)
     ids = broadcast_if_small(streams_with_pairs(read_table(spark, folder, "log_streams"), {"hostname": hostname}))
     entries = lines.join(ids, "stream_id").where(F.col("ts") >= F.lit(int(start_ns))).select("ts", "value")
+    rows = read_table(spark, folder, "log_lines").count()
     return run_running_word_count(spark, entries, "host_word_count", checkpoint=checkpoint, out=out,
-                                  processing_time=processing_time, show=show)
+                                  processing_time=processing_time, show=show, input_rows=rows)
 
 
 def windowed_error_counts(spark: SparkSession, lines: DataFrame, streams: DataFrame,
@@ -119,5 +120,6 @@ def windowed_error_counts(spark: SparkSession, lines: DataFrame, streams: DataFr
                       F.col("window.end").alias("window_end"), "errors"))
     writer = (counts.writeStream.format("parquet").outputMode("append")
               .option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint"))
-    run(writer, processing_time="0 seconds")
+    with state_partitions(spark, spark.read.parquet(f"{root}/rows").count()):
+        run(writer, processing_time="0 seconds")
     return spark.read.schema(schema).parquet(f"{root}/table")
