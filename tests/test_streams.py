@@ -13,6 +13,7 @@ SQL_CASES = [
     ("offset_log_audit", jobs.offset_log_audit, jobs.OFFSET_LOG_AUDIT_SQL),
     ("stream_resume_entries", jobs.stream_resume_entries, jobs.STREAM_RESUME_ENTRIES_SQL),
     ("late_entries_missed", jobs.late_entries_missed, jobs.LATE_ENTRIES_MISSED_SQL),
+    ("stream_batch_report", jobs.stream_batch_report, jobs.STREAM_BATCH_REPORT_SQL),
 ]
 
 
