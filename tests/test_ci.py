@@ -62,3 +62,37 @@ def test_near_duplicates_against_all_pairs(spark, sf001):
         assert abs(j - len(sets[a] & sets[b]) / len(sets[a] | sets[b])) < 1e-12
     if truth:
         assert sum(1 for p in truth if p in got) >= 0.9 * len(truth)
+
+
+def test_near_duplicate_recall_on_planted_sets(spark):
+    import random
+
+    from loglens.operators.similarity import similar_pairs
+
+    # Made-up word sets: 30 base sets of 40 words, each with two copies that swap a few words.
+    rng = random.Random(7)
+    rows, truth = [], {}
+    vocab = [f"w{i}" for i in range(5000)]
+    run_id = 0
+    for base in range(30):
+        words = rng.sample(vocab, 40)
+        ids = []
+        for variant in range(3):
+            changed = list(words)
+            for _ in range(variant * 2):
+                changed[rng.randrange(40)] = rng.choice(vocab)
+            run_id += 1
+            ids.append((run_id, set(changed)))
+            rows += [(run_id, w) for w in set(changed)]
+        for i, (a, sa) in enumerate(ids):
+            for b, sb in ids[i + 1:]:
+                j = len(sa & sb) / len(sa | sb)
+                if j >= 0.8:
+                    truth[(a, b)] = j
+    members = spark.createDataFrame(rows, "run_id bigint, value string")
+    got = {(r["a"], r["b"]): r["jaccard"] for r in similar_pairs(members, "run_id", "value", 0.7).collect()}
+    assert truth and sum(1 for p in truth if p in got) >= 0.9 * len(truth)
+    assert all(j >= 0.7 for j in got.values())
+    for (a, b), j in truth.items():
+        if (a, b) in got:
+            assert abs(got[(a, b)] - j) < 1e-12
