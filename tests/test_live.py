@@ -78,3 +78,24 @@ def test_host_count_survives_restart_between_files(spark, sf001, tmp_path):
         (lines.where(F.col("_k") == k).drop("_k").coalesce(1)
          .write.mode("append").parquet(f"{folder}/log_lines.parquet"))
     assert_same(run(), duck(sf001), jobs.CI_HOST_WORD_COUNT_STREAM_SQL)
+
+
+def test_operators_run_unchanged_on_streams(spark, odd, tmp_path):
+    from loglens.operators import filters, words
+    from loglens.tables import LOG_LINES_SCHEMA, stream_table
+
+    streams = spark.read.parquet(f"{odd}/log_streams.parquet")
+    pairs = {"job": "ci"}
+
+    def plan(lines):
+        chosen = filters.time_range(filters.select_labels(lines, streams, pairs),
+                                    1709251200000000000, 1710000000000000000)
+        return words.word_count(chosen)
+
+    batch = {r["value"]: r["count"] for r in plan(spark.read.parquet(f"{odd}/log_lines.parquet")).collect()}
+    q = (plan(stream_table(spark, odd, "log_lines", LOG_LINES_SCHEMA)).writeStream.outputMode("complete")
+         .format("memory").queryName("same_ops").option("checkpointLocation", str(tmp_path / "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = {r["value"]: r["count"] for r in spark.sql("SELECT * FROM same_ops").collect()}
+    assert streamed == batch and batch
