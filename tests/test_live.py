@@ -99,3 +99,15 @@ def test_operators_run_unchanged_on_streams(spark, odd, tmp_path):
     q.awaitTermination()
     streamed = {r["value"]: r["count"] for r in spark.sql("SELECT * FROM same_ops").collect()}
     assert streamed == batch and batch
+
+
+def test_update_mode_on_rocksdb_reaches_the_same_totals(spark, odd):
+    from loglens.streaming.wordcount import run_running_word_count
+    from loglens.tables import LOG_LINES_SCHEMA, stream_table
+
+    def totals(mode, store):
+        lines = stream_table(spark, odd, "log_lines", LOG_LINES_SCHEMA).select("ts", "value")
+        df = run_running_word_count(spark, lines, f"wc_{mode}", output_mode=mode, store=store)
+        return {r["value"]: r["count"] for r in df.collect()}
+
+    assert totals("update", "rocksdb") == totals("complete", None)
