@@ -38,3 +38,8 @@ CASES = [
 def test_matches_reference_sql(spark, request, scale, name, job, sql):
     folder = request.getfixturevalue(scale)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_empty_label_selection_is_an_error(spark, sf0001):
+    with pytest.raises(ValueError):
+        logs.select_labels(spark, sf0001, {})
