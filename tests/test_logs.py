@@ -43,3 +43,22 @@ def test_matches_reference_sql(spark, request, scale, name, job, sql):
 def test_empty_label_selection_is_an_error(spark, sf0001):
     with pytest.raises(ValueError):
         logs.select_labels(spark, sf0001, {})
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_time_bounds_reach_the_scan(spark, sf001):
+    plan = _plan(logs.time_range(spark, sf001))
+    assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts,1709251200000000000)" in plan
+
+
+def test_label_selection_broadcasts_the_streams(spark, sf001):
+    plan = _plan(logs.select_labels(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "SortMergeJoin" not in plan
+
+
+def test_word_count_combines_before_the_shuffle(spark, sf001):
+    plan = _plan(logs.word_count(spark, sf001))
+    assert "partial_count" in plan and "ReadSchema: struct<value:string>" in plan
