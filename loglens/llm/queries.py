@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import language, mixing, pieces, quality_classifier, simhash, toxicity
+from . import (language, line_templates, mixing, neighbours, page_text, pieces, quality_classifier, quality_rules,
+               simhash, toxicity)
 from .sampling import bucket_of
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -81,3 +82,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", held_out(4, 2).alias("held_out"), "text")
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that recur across documents: doc_id, text, n_dropped."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs, dropped="n_dropped")
+
+
+def quality_rules_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    return quality_rules.judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page: page_id, url, text, n_chars."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return page_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest rows of every hundredth vector: query_id, rank, vec_id, score."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

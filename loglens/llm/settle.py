@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, scratch_path
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -17,6 +17,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Like ``settled``, as a Parquet table below the same folder: smaller for many rows."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(table: DataFrame, max_rows: int = 10_000) -> DataFrame:
     """A settled table of narrow rows, broadcast when it has at most ``max_rows`` rows.
 
