@@ -44,6 +44,10 @@ def export_partitioned(entries: DataFrame, streams: DataFrame, path: str) -> Non
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back with its fixed schema (no partition type guessing)."""
-    df = spark.read.schema(EXPORT_SCHEMA).parquet(path)
+    """Read an export back with its fixed schema (no partition type guessing).
+
+    Folder names can't tell an empty job label from a missing one, so ``job``
+    comes from the stored labels.
+    """
+    df = spark.read.schema(EXPORT_SCHEMA).parquet(path).withColumn("job", F.element_at("labels", F.lit("job")))
     return df.select("day", "job", "ts", "stream_id", "value", "received_ns", "labels")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .joins import broadcast_if_small
+from ..session import scratch_path
 from .labels import streams_with_pairs
 
 
@@ -16,7 +16,7 @@ def select_labels(entries: DataFrame, streams: DataFrame, pairs: dict[str, str])
     The matching stream ids are a small side joined with a left-semi join, so
     the entries keep their own columns and every repeated row.
     """
-    ids = broadcast_if_small(streams_with_pairs(streams, pairs))
+    ids = streams_with_pairs(streams, pairs)
     return entries.join(ids, "stream_id", "left_semi").select(*entries.columns)
 
 
@@ -44,26 +44,27 @@ def oldest_first(entries: DataFrame) -> DataFrame:
     """Entries with ``pos``, their 1-based place by (ts, value, stream_id, received_ns).
 
     Values sort by code point with nulls first. Rows are range-partitioned
-    once; each partition's row count (no sort needed) gives its offset, and
-    the rows are numbered after a sort within their partition, so no single
-    task holds or numbers all rows. Rows equal in all four columns take
+    once and written with their partition's number; the counts that place each
+    partition and the numbering both read that copy, so they always agree. No
+    single task holds or numbers all rows. Rows equal in all four columns take
     consecutive places in either order.
     """
     order = [F.col("ts").asc(), F.col("value").asc_nulls_first(),
              F.col("stream_id").asc(), F.col("received_ns").asc()]
     cols = ["ts", "stream_id", "value", "received_ns"]
-    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = entries.select(*cols).repartitionByRange(parts, *order)
-    counts = ranged.groupBy(F.spark_partition_id().alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    spark = entries.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, "oldest_first")
+    (entries.select(*cols).repartitionByRange(parts, *order)
+     .withColumn("_pid", F.spark_partition_id()).write.parquet(path))
+    ranged = spark.read.schema(entries.select(*cols).withColumn("_pid", F.lit(0)).schema).parquet(path)
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # monotonically_increasing_id = (partition index << 33) + place within the partition.
-    local = (ranged.sortWithinPartitions(*order)
-             .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_local", F.monotonically_increasing_id()
-                         - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    offsets = (ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    # One row per shuffle partition: a bound the session sets.
     numbered = local.join(F.broadcast(offsets), "_pid")
-    return numbered.select((F.col("_off") + F.col("_local") + 1).alias("pos"), *cols)
+    return numbered.select((F.col("_off") + F.col("_local")).alias("pos"), *cols)
 
 
 def line_contains(entries: DataFrame, substring: str) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
 
 
 def attach_labels(entries: DataFrame, streams: DataFrame) -> DataFrame:
     """Left-join each entry to its stream's ``labels`` map (null for unknown streams)."""
-    dim = broadcast_if_small(streams.select("stream_id", "labels"))
+    dim = streams.select("stream_id", "labels")
     return entries.join(dim, "stream_id", "left")
 
 
@@ -21,7 +20,7 @@ def label_value(entries: DataFrame, streams: DataFrame, name: str, alias: str) -
     string per stream; the name is case-sensitive and the value is as stored.
     """
     dim = streams.select("stream_id", F.element_at("labels", F.lit(name)).alias(alias))
-    return entries.join(broadcast_if_small(dim), "stream_id", "left")
+    return entries.join(dim, "stream_id", "left")
 
 
 def streams_with_pairs(streams: DataFrame, pairs: dict[str, str]) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import ascii_lower
+from ..functions.whole_json import whole_value
 
 # A logfmt field: a key of characters other than space, '=' and '"', then '=',
 # then a double-quoted text without quotes inside or a run of non-space
 # characters, then one or more spaces or the end of the line.
 _KEY = r'[^ ="]+'
 _VALUE = r'"[^"]*"|[^ ]*'
-_FIELD = f"(?:{_KEY})=(?:{_VALUE})(?: +|\\z)"
-LOGFMT_PREFIX = f"^((?:{_FIELD})*)"
-LOGFMT_FIELD = f"({_KEY})=({_VALUE})(?: +|\\z)"
+# \G starts each match where the one before ended, so reading stops at the first
+# text that is not a field, whatever the number of fields.
+LOGFMT_FIELD = f"\\G({_KEY})=({_VALUE})(?: +|\\z)"
 
 
 def is_logfmt(value: Column) -> Column:
@@ -32,9 +33,8 @@ def logfmt_fields(value: Column) -> Column:
     Parsing stops at the first text that is not a field; quotes around a
     quoted value are removed.
     """
-    prefix = F.regexp_extract(value, LOGFMT_PREFIX, 1)
-    keys = F.regexp_extract_all(prefix, F.lit(LOGFMT_FIELD), 1)
-    raw = F.regexp_extract_all(prefix, F.lit(LOGFMT_FIELD), 2)
+    keys = F.regexp_extract_all(value, F.lit(LOGFMT_FIELD), 1)
+    raw = F.regexp_extract_all(value, F.lit(LOGFMT_FIELD), 2)
     return F.arrays_zip(keys.alias("field"), F.transform(raw, _unquote).alias("field_value"))
 
 
@@ -55,7 +55,7 @@ def json_object(value: Column) -> Column:
     Only lines whose first non-whitespace character is '{' are parsed at all.
     """
     looks = F.coalesce(value.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
-    doc = F.when(looks, F.try_parse_json(value))
+    doc = F.when(looks, whole_value(value))
     return F.when(F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)), doc)
 
 

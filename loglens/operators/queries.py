@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.settings import is_selector, selector_matchers, strict_long
-from .joins import broadcast_if_small
 from .labels import selector_matches
 
 
@@ -84,7 +83,7 @@ def matched_entries(lines: DataFrame, streams: DataFrame, settings: DataFrame,
         if hi and limits["hi"] is not None:
             scan = scan.where(F.col("ts") <= F.lit(limits["hi"]))
     cols = set(keep) | {"stream_id", "ts"}
-    joined = scan.select(*[c for c in lines.columns if c in cols]).join(broadcast_if_small(side), "stream_id")
+    joined = scan.select(*[c for c in lines.columns if c in cols]).join(side, "stream_id")
     cond = F.lit(True)
     if lo:
         cond = cond & (F.col("ts") >= F.col(lo))

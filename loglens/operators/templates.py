@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
 
 SLOT = "<*>"
 
@@ -40,7 +39,7 @@ def _slots(shapes: DataFrame, cluster: str, max_distinct: int, min_share: float)
 
 
 def _apply(shapes: DataFrame, slots: DataFrame, cluster: str) -> DataFrame:
-    joined = shapes.join(broadcast_if_small(slots), cluster, "left")
+    joined = shapes.join(slots, cluster, "left")
     words = F.transform("words", lambda w, i: F.when(
         F.coalesce(F.array_contains(F.col("slots"), i), F.lit(False)), F.lit(SLOT)).otherwise(w))
     return joined.withColumn("words", words).drop("slots")

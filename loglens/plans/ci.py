@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.text import contains_error
 from ..functions.times import ns_to_date
 from ..operators import classify, similarity, words
-from ..operators.joins import broadcast_if_small
 from ..tables import read_table
 from . import _sql
 
@@ -55,7 +54,7 @@ def failure_words_log_odds(spark: SparkSession, folder: str, min_runs: int = 20)
     decided = _decided_runs(spark, folder)
     totals = decided.agg(F.count(F.when(F.col("outcome") == "failure", 1)).alias("F"),
                          F.count(F.when(F.col("outcome") == "success", 1)).alias("S"))
-    present = _run_word_sets(spark, folder).join(broadcast_if_small(decided), "run_id")
+    present = _run_word_sets(spark, folder).join(decided, "run_id")
     per_word = present.groupBy("value").agg(
         F.count(F.when(F.col("outcome") == "failure", 1)).alias("failed_runs"),
         F.count(F.when(F.col("outcome") == "success", 1)).alias("success_runs"))
@@ -79,7 +78,7 @@ def run_terms_tfidf(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` most distinctive words of each CI run's log by tf-idf."""
     runs = _runs(spark, folder).select("run_id")
     toks = words.words(_run_lines(spark, folder).select("run_id", "value"), keep=("run_id",)) \
-        .where(F.col("value") != "").join(broadcast_if_small(runs), "run_id", "left_semi")
+        .where(F.col("value") != "").join(runs, "run_id", "left_semi")
     tf = toks.groupBy("run_id", "value").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("value").agg(F.count(F.lit(1)).alias("df"))
     n_docs = tf.select("run_id").distinct().agg(F.count(F.lit(1)).alias("N"))
@@ -104,7 +103,7 @@ def run_lines_with_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Each CI log line with its run's job, branch and outcome."""
     runs = _runs(spark, folder).select("run_id", "job_name", "branch", "outcome")
     return (_run_lines(spark, folder).select("ts", "stream_id", "value", "run_id")
-            .join(broadcast_if_small(runs), "run_id", "left")
+            .join(runs, "run_id", "left")
             .select("ts", "stream_id", "value", "run_id", "job_name", "branch", "outcome"))
 
 
@@ -140,7 +139,7 @@ def ci_failure_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_runs(spark: SparkSession, folder: str, min_jaccard: float = 0.7) -> DataFrame:
     """Pairs of CI runs whose word sets are nearly the same, with exact Jaccard."""
     runs = _runs(spark, folder).select("run_id")
-    sets = _run_word_sets(spark, folder).join(broadcast_if_small(runs), "run_id", "left_semi")
+    sets = _run_word_sets(spark, folder).join(runs, "run_id", "left_semi")
     pairs = similarity.similar_pairs(sets, "run_id", "value", min_jaccard)
     return pairs.select(F.col("a").alias("run_id_a"), F.col("b").alias("run_id_b"), "jaccard")
 

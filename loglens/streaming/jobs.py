@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from ..functions.text import contains_error
 from ..functions.times import NS_PER_DAY, bucket_index, ns_to_date, ns_to_timestamp
-from ..operators.joins import broadcast_if_small
 from ..operators.labels import selector_matches, streams_with_pairs
 from ..operators.queries import parse_settings, stream_queries
 from ..session import scratch_path
@@ -30,7 +29,7 @@ def selected_stream(lines: DataFrame, streams: DataFrame, queries: DataFrame) ->
     """
     settings = stream_queries(parse_settings(queries))
     side = selector_matches(settings, streams).join(settings.select("query_id", "start_ns"), "query_id")
-    return (lines.join(broadcast_if_small(side), "stream_id")
+    return (lines.join(side, "stream_id")
             .where(F.col("ts") >= F.col("start_ns"))
             .select("query_id", "ts", "value"))
 
@@ -79,7 +78,7 @@ def host_word_count_stream(spark: SparkSession, folder: str, hostname: str, star
     if not hostname:
         raise ValueError("a hostname is required")
     lines = stream_table(spark, folder, "log_lines", LOG_LINES_SCHEMA, max_files_per_trigger)
-    ids = broadcast_if_small(streams_with_pairs(read_table(spark, folder, "log_streams"), {"hostname": hostname}))
+    ids = streams_with_pairs(read_table(spark, folder, "log_streams"), {"hostname": hostname})
     entries = lines.join(ids, "stream_id").where(F.col("ts") >= F.lit(int(start_ns))).select("ts", "value")
     rows = read_table(spark, folder, "log_lines").count()
     return run_running_word_count(spark, entries, "host_word_count", checkpoint=checkpoint, out=out,
@@ -99,7 +98,7 @@ def windowed_error_counts(spark: SparkSession, lines: DataFrame, streams: DataFr
     root = scratch_path(spark, "error_counts")
     hosts = streams.select("stream_id", F.element_at("labels", F.lit("hostname")).alias("host"))
     rows = (lines.where(contains_error("value"))
-            .join(broadcast_if_small(hosts), "stream_id", "left")
+            .join(hosts, "stream_id", "left")
             .select(F.col("host"), F.col("ts"),
                     bucket_index("received_ns", arrival_bucket_ns).alias("batch_id")))
     span = rows.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()

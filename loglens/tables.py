@@ -27,8 +27,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """JSON objects that repeat a key are valid; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` (a parquet file or folder) below ``folder``."""
+    accept_repeated_keys(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
