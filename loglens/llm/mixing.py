@@ -38,7 +38,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_rate: float)
               .withColumn("left", F.sum("source_size").over(everything) - full)
               .withColumn("level", F.col("left") / F.sum("weight").over(fill.rowsBetween(0, Window.unboundedFollowing)))
               .withColumn("full_at", F.col("most") / F.col("weight")))
-    common = F.min(F.when(F.col("level") < F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
+    # Sources after the first open one count it as full, so their levels are too low.
+    common = F.max(F.when(F.col("level") < F.col("full_at"), F.col("level"))).over(everything)
     return (levels.withColumn("common", common)
             .select("source", "source_size",
                     F.least(F.col("most"), F.coalesce(F.col("common") * F.col("weight"), F.col("most"))).alias("target")))
