@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..streaming import jobs
-from ..tables import read_table
 from . import _sql
 from .logs import DEFAULT_START_NS
 from .queries import _PARSED
@@ -36,9 +35,8 @@ def live_tail_refresh(spark: SparkSession, folder: str, hostname: str = DEFAULT_
 
 
 def error_counts_windowed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-host error counts in one-minute event-time windows with a ten-minute watermark."""
-    return jobs.windowed_error_counts(spark, read_table(spark, folder, "log_lines"),
-                                      read_table(spark, folder, "log_streams"))
+    """Per-host error counts in one-minute event-time windows; entries over ten minutes late don't count."""
+    return jobs.run_error_counts(spark, folder)
 
 
 STREAM_LOGS_SQL = f"""
@@ -61,3 +59,16 @@ GROUP BY value
 """
 
 LIVE_TAIL_REFRESH_SQL = CI_HOST_WORD_COUNT_STREAM_SQL
+
+# Windows that end within ten minutes of the newest entry are still open.
+ERROR_COUNTS_WINDOWED_STREAM_SQL = """
+WITH e AS (
+  SELECT s.labels['hostname'] AS host, l.ts, l.ts // 60000000000 AS minute
+  FROM log_lines l LEFT JOIN log_streams s ON l.stream_id = s.stream_id
+  WHERE contains(lower(l.value), 'error') AND coalesce(l.received_ns - l.ts, 0) <= 600000000000)
+SELECT host, make_timestamp(minute * 60000000) AS window_start,
+       make_timestamp((minute + 1) * 60000000) AS window_end, count(*) AS errors
+FROM e
+WHERE (minute + 1) * 60000 <= (SELECT max(ts) // 1000000 - 600000 FROM e)
+GROUP BY host, minute
+"""

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import contains_error
-from ..functions.times import NS_PER_DAY, bucket_index, ns_to_date, ns_to_timestamp
+from ..functions.times import ns_to_date, ns_to_timestamp
 from ..operators.labels import selector_matches, streams_with_pairs
 from ..operators.queries import parse_settings, stream_queries
 from ..session import scratch_path
 from ..tables import LOG_LINES_SCHEMA, read_table, stream_table
-from .replay import replay_stream, write_batches
 from .sinks import run, state_partitions
 from .wordcount import run_running_word_count
 
@@ -80,45 +79,45 @@ def host_word_count_stream(spark: SparkSession, folder: str, hostname: str, star
     lines = stream_table(spark, folder, "log_lines", LOG_LINES_SCHEMA, max_files_per_trigger)
     ids = streams_with_pairs(read_table(spark, folder, "log_streams"), {"hostname": hostname})
     entries = lines.join(ids, "stream_id").where(F.col("ts") >= F.lit(int(start_ns))).select("ts", "value")
-    rows = read_table(spark, folder, "log_lines").count()
     return run_running_word_count(spark, entries, "host_word_count", checkpoint=checkpoint, out=out,
-                                  processing_time=processing_time, show=show, input_rows=rows)
+                                  processing_time=processing_time, show=show)
 
 
-def windowed_error_counts(spark: SparkSession, lines: DataFrame, streams: DataFrame,
-                          window: str = "1 minute", watermark: str = "10 minutes",
-                          arrival_bucket_ns: int = NS_PER_DAY) -> DataFrame:
-    """Per-host error counts in event-time windows, late entries beyond the watermark dropped.
+ERROR_WINDOWS = T.StructType([T.StructField("host", T.StringType()),
+                              T.StructField("window_start", T.TimestampType()),
+                              T.StructField("window_end", T.TimestampType()),
+                              T.StructField("errors", T.LongType())])
 
-    Entries are replayed in arrival order, one arrival bucket per micro-batch,
-    so an entry whose event time is already behind the watermark when it
-    arrives is dropped as a live stream would drop it. Windows are emitted in
-    append mode once the watermark passes their end.
+
+def windowed_error_counts(lines: DataFrame, streams: DataFrame, window: str = "1 minute",
+                          watermark_minutes: int = 10) -> DataFrame:
+    """Per-host error counts of a stream of entries in event-time windows.
+
+    An entry that reached the store more than ``watermark_minutes`` after its
+    time is dropped, however the stream is cut into micro-batches; Spark's
+    watermark of the same length closes the windows and frees their state.
     """
-    root = scratch_path(spark, "error_counts")
     hosts = streams.select("stream_id", F.element_at("labels", F.lit("hostname")).alias("host"))
-    rows = (lines.where(contains_error("value"))
+    delay = F.coalesce(F.col("received_ns") - F.col("ts"), F.lit(0))
+    return (lines.where(contains_error("value") & (delay <= F.lit(watermark_minutes * 60 * 10**9)))
             .join(hosts, "stream_id", "left")
-            .select(F.col("host"), F.col("ts"),
-                    bucket_index("received_ns", arrival_bucket_ns).alias("batch_id")))
-    span = rows.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-    schema = T.StructType([T.StructField("host", T.StringType()),
-                           T.StructField("window_start", T.TimestampType()),
-                           T.StructField("window_end", T.TimestampType()),
-                           T.StructField("errors", T.LongType())])
-    if span is None or span["lo"] is None:
-        return spark.createDataFrame([], schema)
-    write_batches(rows, f"{root}/rows")
-    stream = replay_stream(spark, f"{root}/rows", "host string, ts bigint, batch_id bigint",
-                           int(span["lo"]), int(span["hi"]), f"{root}/checkpoint/replay_offset")
-    counts = (stream.withColumn("event_time", ns_to_timestamp("ts"))
-              .withWatermark("event_time", watermark)
-              .groupBy(F.window("event_time", window), "host")
-              .agg(F.count(F.lit(1)).alias("errors"))
-              .select("host", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "errors"))
-    writer = (counts.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint"))
-    with state_partitions(spark, spark.read.parquet(f"{root}/rows").count()):
-        run(writer, processing_time="0 seconds")
-    return spark.read.schema(schema).parquet(f"{root}/table")
+            .withColumn("event_time", ns_to_timestamp("ts"))
+            .withWatermark("event_time", f"{watermark_minutes} minutes")
+            .groupBy(F.window("event_time", window), "host")
+            .agg(F.count(F.lit(1)).alias("errors"))
+            .select("host", F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), "errors"))
+
+
+def run_error_counts(spark: SparkSession, folder: str, table: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append closed error windows to a table until caught up, and return the table.
+
+    Windows newer than the watermark stay open in the table's checkpoint and
+    follow in a later run, once newer entries have arrived.
+    """
+    table = table or scratch_path(spark, "error_counts")
+    lines = stream_table(spark, folder, "log_lines", LOG_LINES_SCHEMA, max_files_per_trigger)
+    with state_partitions(spark):
+        stream_to_table(windowed_error_counts(lines, read_table(spark, folder, "log_streams")), table)
+    return spark.read.schema(ERROR_WINDOWS).parquet(table)

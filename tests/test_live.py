@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.plans import live as jobs
+from loglens.streaming.sinks import state_partitions
+from loglens.tables import LOG_LINES_SCHEMA
 from tests.compare import assert_same, duck
 
 
@@ -27,15 +30,35 @@ def test_table_sink_is_exactly_once_across_reruns(spark, odd, tmp_path):
     assert first == again
 
 
-def test_error_windows_respect_watermark(spark, odd):
-    got = jobs.error_counts_windowed_stream(spark, odd)
-    rows = got.collect()
-    assert rows, "some windows are emitted"
-    for r in rows:
-        assert (r["window_end"] - r["window_start"]).total_seconds() == 60 and r["errors"] >= 1
-    lines = spark.read.parquet(f"{odd}/log_lines.parquet")
-    from loglens.functions.text import contains_error
-    assert got.agg(F.sum("errors")).first()[0] <= lines.where(contains_error("value")).count()
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_error_windows(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_same(jobs.error_counts_windowed_stream(spark, folder), duck(folder), jobs.ERROR_COUNTS_WINDOWED_STREAM_SQL)
+
+
+def test_late_errors_are_dropped_in_any_micro_batch(spark, tmp_path):
+    from loglens.streaming.jobs import run_error_counts
+
+    minute, folder = 60 * 10**9, str(tmp_path)
+    spark.createDataFrame([(1, {"hostname": "a"})], "stream_id bigint, labels map<string,string>") \
+        .write.parquet(f"{folder}/log_streams.parquet")
+    # Made-up entries (minute logged, minute received): the second arrives 11 minutes late.
+    for logged, received in [(0, 0), (0, 11), (0, 5), (40, 40)]:
+        spark.createDataFrame([(logged * minute, 1, "error", received * minute, None)], LOG_LINES_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{folder}/log_lines.parquet")
+    got = run_error_counts(spark, folder).collect()
+    assert [(r["host"], r["errors"]) for r in got] == [("a", 2)]
+
+
+def test_state_partitions_do_not_follow_the_first_input(spark):
+    with state_partitions(spark) as default:
+        assert default == spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.loglens.statePartitions", "13")
+    try:
+        with state_partitions(spark):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "13"
+    finally:
+        spark.conf.unset("spark.loglens.statePartitions")
 
 
 def _split_tables(spark, src: str, dst: str, files: int, take: int) -> None:
