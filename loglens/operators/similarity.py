@@ -5,6 +5,8 @@ is the per-seed minimum, a plain aggregation that combines map-side. Sets
 sharing all ``rows`` minima of some band become candidate pairs (an equi-join
 on band and band hash); a pair with Jaccard J is a candidate with probability
 1 - (1 - J^rows)^bands. Candidates are then scored exactly from their members.
+Equal sets are found first by a 128-bit digest and compared once, through the
+smallest key among them; only the result spells out their pairs.
 """
 
 from __future__ import annotations
@@ -25,21 +27,40 @@ def minhash_signatures(members: DataFrame, key: str, item: str, bands: int, rows
         key, F.col("s.band").alias("band"), F.col("s.sig").alias("sig"))
 
 
+def equal_sets(members: DataFrame, key: str, item: str) -> DataFrame:
+    """key, rep, n: the smallest key with the same members, and the set's size."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), item)).alias(f"d{seed}") for seed in (1, 2)]
+    sets = members.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *digest)
+    same = ["n", "d1", "d2"]
+    return sets.join(sets.groupBy(*same).agg(F.min(key).alias("rep")), same).select(key, "rep", "n")
+
+
 def similar_pairs(members: DataFrame, key: str, item: str, min_jaccard: float,
                   bands: int = 12, rows: int = 5) -> DataFrame:
-    """Pairs key_a < key_b of sets with exact Jaccard >= ``min_jaccard`` among the candidates.
+    """Pairs a < b of sets with exact Jaccard >= ``min_jaccard`` among the candidates.
 
-    ``members`` holds one row per (key, item), duplicates removed.
+    ``members`` holds one row per (key, item), duplicates removed. Sets with the
+    same members are always found.
     """
-    sigs = minhash_signatures(members, key, item, bands, rows)
+    sets = equal_sets(members, key, item).checkpoint()
+    reps = sets.where(F.col(key) == F.col("rep")).select(key, "n")
+    distinct = members.join(reps.select(key), key, "left_semi")
+    sigs = minhash_signatures(distinct, key, item, bands, rows)
     a = sigs.select(F.col(key).alias("a"), "band", "sig")
     b = sigs.select(F.col(key).alias("b"), "band", "sig")
     cand = a.join(b, ["band", "sig"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    left = members.select(F.col(key).alias("a"), item).join(cand, "a")
-    both = left.join(members.select(F.col(key).alias("b"), item), ["b", item])
+    left = distinct.select(F.col(key).alias("a"), item).join(cand, "a")
+    both = left.join(distinct.select(F.col(key).alias("b"), item), ["b", item])
     inter = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("inter"))
-    scored = (inter.join(sizes.select(F.col(key).alias("a"), F.col("n").alias("na")), "a")
-              .join(sizes.select(F.col(key).alias("b"), F.col("n").alias("nb")), "b"))
+    scored = (inter.join(reps.select(F.col(key).alias("a"), F.col("n").alias("na")), "a")
+              .join(reps.select(F.col(key).alias("b"), F.col("n").alias("nb")), "b"))
     jac = F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))
-    return scored.select("a", "b", jac.alias("jaccard")).where(F.col("jaccard") >= F.lit(min_jaccard))
+    close = scored.select("a", "b", jac.alias("jaccard")).where(F.col("jaccard") >= F.lit(min_jaccard))
+
+    one = sets.select(F.col("rep").alias("a"), F.col(key).alias("x"))
+    other = sets.select(F.col("rep").alias("b"), F.col(key).alias("y"))
+    apart = close.join(one, "a").join(other, "b").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "jaccard")
+    equal = one.join(other, F.col("a") == F.col("b")).where(F.col("x") < F.col("y")).select(
+        F.col("x").alias("a"), F.col("y").alias("b"), F.lit(1.0).alias("jaccard"))
+    return apart.unionByName(equal)

@@ -54,23 +54,14 @@ def frequent_words(entries: DataFrame, key: str, share: float) -> DataFrame:
             .select(key, "value", "count"))
 
 
-def sample_per_key(df: DataFrame, key: str, k: int, oversample: float = 3.0, seed: int | None = None) -> DataFrame:
+def sample_per_key(df: DataFrame, key: str, k: int, seed: int | None = None) -> DataFrame:
     """Exactly min(k, n) rows per key, uniformly without replacement.
 
     Every row gets a uniform random number; a key's sample is its k smallest.
-    Rows are first thinned to those below a per-key threshold expected to keep
-    about ``oversample * k`` of them, so only candidates are ranked; a key that
-    keeps too few candidates (rare) is ranked over all its rows instead.
+    Spark cuts each task's rows to k per key before the shuffle, so a hot key
+    sends k rows per task and not all of its rows.
     """
     seed = random.randrange(1 << 30) if seed is None else seed
-    cols = df.columns
-    tagged = df.withColumn("_u", F.rand(seed))
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    thr = sizes.select(key, "_n", F.least(F.lit(1.0), F.lit(oversample * k) / F.col("_n")).alias("_t"))
-    cand = tagged.join(thr, key).where(F.col("_u") <= F.col("_t"))
-    got = cand.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    short = thr.join(got, key, "left").where(F.coalesce("_c", F.lit(0)) < F.least(F.lit(k), F.col("_n")))
-    fallback = tagged.join(short.select(key), key, "left_semi")
-    pool = cand.select(*cols, "_u").join(short.select(key), key, "left_anti").unionByName(fallback.select(*cols, "_u"))
     w = Window.partitionBy(key).orderBy("_u")
-    return pool.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(*cols)
+    return (df.withColumn("_u", F.rand(seed)).withColumn("_r", F.row_number().over(w))
+            .where(F.col("_r") <= k).select(*df.columns))

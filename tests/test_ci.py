@@ -96,3 +96,16 @@ def test_near_duplicate_recall_on_planted_sets(spark):
     for (a, b), j in truth.items():
         if (a, b) in got:
             assert abs(got[(a, b)] - j) < 1e-12
+
+
+def test_equal_sets_are_paired_without_candidates(spark):
+    from loglens.operators.similarity import equal_sets, similar_pairs
+
+    # Made-up sets: runs 1 to 4 log the same ten words, run 5 one more, run 6 none of them.
+    words = [f"w{i}" for i in range(10)]
+    rows = [(r, w) for r in range(1, 6) for w in words] + [(5, "extra"), (6, "other")]
+    members = spark.createDataFrame(rows, "run_id bigint, value string")
+    assert {(r["run_id"], r["rep"]) for r in equal_sets(members, "run_id", "value").collect()} == {
+        (1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 6)}
+    got = {(r["a"], r["b"]): r["jaccard"] for r in similar_pairs(members, "run_id", "value", 0.7, bands=40, rows=1).collect()}
+    assert got == {(a, b): 1.0 if b < 5 else 10 / 11 for a in range(1, 5) for b in range(a + 1, 6)}

@@ -36,6 +36,13 @@ def test_ranges_never_move_back(spark, sf001):
         last[r["checkpoint_id"]] = r["range_end"]
 
 
+def test_malformed_offsets_are_set_aside(spark, sf001, tmp_path):
+    path = str(tmp_path / "malformed")
+    jobs.stream_batch_ranges(spark, sf001, malformed_path=path)
+    want = sum(r["malformed"] for r in jobs.offset_log_audit(spark, sf001).collect())
+    assert spark.read.parquet(path).count() == want > 0
+
+
 STATEFUL = [
     ("word_count_per_batch", jobs.word_count_per_batch, jobs.WORD_COUNT_PER_BATCH_SQL),
     ("running_word_count_updates", jobs.running_word_count_updates, jobs.RUNNING_WORD_COUNT_UPDATES_SQL),
