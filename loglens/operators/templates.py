@@ -38,16 +38,27 @@ def _slots(shapes: DataFrame, cluster: str, max_distinct: int, min_share: float)
     return varying.groupBy(cluster).agg(F.collect_set("pos").alias("slots"))
 
 
-def _apply(shapes: DataFrame, slots: DataFrame, cluster: str) -> DataFrame:
-    joined = shapes.join(slots, cluster, "left")
-    words = F.transform("words", lambda w, i: F.when(
-        F.coalesce(F.array_contains(F.col("slots"), i), F.lit(False)), F.lit(SLOT)).otherwise(w))
-    return joined.withColumn("words", words).drop("slots")
+def _cluster(first: bool):
+    return F.xxhash64(F.size("words"), F.col("words")[0]) if first else F.xxhash64("words")
 
 
-def mine_templates(entries: DataFrame, passes: int = 3, max_distinct: int = 8,
-                   min_share: float = 0.05) -> DataFrame:
-    """template_id, template, stream_id, lines for every entry with words.
+def _fill(shapes: DataFrame, slots: DataFrame, first: bool) -> DataFrame:
+    words = F.transform("words", lambda w, pos: F.when(
+        F.coalesce(F.array_contains(F.col("slots"), pos), F.lit(False)), F.lit(SLOT)).otherwise(w))
+    return (shapes.withColumn("_c", _cluster(first)).join(slots, "_c", "left")
+            .withColumn("words", words).drop("slots", "_c"))
+
+
+def fill_slots(shapes: DataFrame, slots: list[DataFrame]) -> DataFrame:
+    """Replace masked ``words`` by their template, applying the slots of every pass in order."""
+    for i, found in enumerate(slots):
+        shapes = _fill(shapes, found, first=i == 0)
+    return shapes
+
+
+def learn_templates(entries: DataFrame, passes: int = 3, max_distinct: int = 8,
+                    min_share: float = 0.05) -> tuple[DataFrame, list[DataFrame]]:
+    """(stream_id, words, n) of every template, and the slots each pass found.
 
     Clusters are keyed by 64-bit hashes (of the word count and first word,
     later of the whole template), so a long line does not copy its text onto
@@ -56,14 +67,22 @@ def mine_templates(entries: DataFrame, passes: int = 3, max_distinct: int = 8,
     shapes = (entries.where(F.col("value").isNotNull())
               .select("stream_id", masked_words(F.col("value")).alias("words"))
               .where(F.size("words") > 0)
-              .groupBy("stream_id", "words").agg(F.count(F.lit(1)).alias("n")))
-    shapes = shapes.withColumn("_c", F.xxhash64(F.size("words"), F.col("words")[0])).checkpoint()
-    for _ in range(passes):
-        # Each pass reads its input twice (slots and lines); the checkpoint keeps
+              .groupBy("stream_id", "words").agg(F.count(F.lit(1)).alias("n"))).checkpoint()
+    slots: list[DataFrame] = []
+    for i in range(passes):
+        # Each pass reads its input twice (slots and lines); the checkpoints keep
         # the plan from doubling with every pass.
-        shapes = _apply(shapes, _slots(shapes, "_c", max_distinct, min_share), "_c")
-        shapes = (shapes.groupBy("stream_id", "words").agg(F.sum("n").alias("n"))
-                  .withColumn("_c", F.xxhash64("words"))).checkpoint()
+        clustered = shapes.withColumn("_c", _cluster(i == 0))
+        slots.append(_slots(clustered, "_c", max_distinct, min_share).checkpoint())
+        filled = _fill(shapes, slots[-1], first=i == 0)
+        shapes = filled.groupBy("stream_id", "words").agg(F.sum("n").alias("n")).checkpoint()
+    return shapes, slots
+
+
+def mine_templates(entries: DataFrame, passes: int = 3, max_distinct: int = 8,
+                   min_share: float = 0.05) -> DataFrame:
+    """template_id, template, stream_id, lines for every entry with words."""
+    shapes, _ = learn_templates(entries, passes, max_distinct, min_share)
     template = F.concat_ws(" ", "words")
-    return (shapes.groupBy("words", "stream_id").agg(F.sum("n").cast("bigint").alias("lines"))
-            .select(F.xxhash64(template).alias("template_id"), template.alias("template"), "stream_id", "lines"))
+    return shapes.select(F.xxhash64(template).alias("template_id"), template.alias("template"), "stream_id",
+                         F.col("n").cast("bigint").alias("lines"))

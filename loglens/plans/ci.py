@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import contains_error
 from ..functions.times import ns_to_date
-from ..operators import classify, similarity, words
+from ..operators import classify, regressions, similarity, words
 from ..tables import read_table
 from . import _sql
 
@@ -144,6 +144,11 @@ def near_duplicate_runs(spark: SparkSession, folder: str, min_jaccard: float = 0
     return pairs.select(F.col("a").alias("run_id_a"), F.col("b").alias("run_id_b"), "jaccard")
 
 
+def failed_run_new_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of line in each failed run's log that the last good run of its job and branch lacks."""
+    return regressions.new_templates(_runs(spark, folder), read_table(spark, folder, "log_lines"))
+
+
 _ERR = "coalesce(contains(lower(value), 'error'), false)"
 
 RUN_LOG_SUMMARY_SQL = f"""

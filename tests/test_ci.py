@@ -109,3 +109,45 @@ def test_equal_sets_are_paired_without_candidates(spark):
         (1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 6)}
     got = {(r["a"], r["b"]): r["jaccard"] for r in similar_pairs(members, "run_id", "value", 0.7, bands=40, rows=1).collect()}
     assert got == {(a, b): 1.0 if b < 5 else 10 / 11 for a in range(1, 5) for b in range(a + 1, 6)}
+
+
+LAST_GOOD_SQL = """
+WITH r AS (SELECT DISTINCT * FROM ci_runs)
+SELECT f.run_id, arg_max(g.run_id, (g.finished_ns, g.run_id)) AS baseline_run_id
+FROM r f LEFT JOIN r g ON g.outcome = 'success' AND g.job_name IS NOT DISTINCT FROM f.job_name
+  AND g.branch IS NOT DISTINCT FROM f.branch AND g.finished_ns <= f.started_ns
+WHERE f.outcome = 'failure' GROUP BY f.run_id
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_last_good_runs(spark, request, scale):
+    from loglens.operators.regressions import last_good_runs
+
+    folder = request.getfixturevalue(scale)
+    assert_same(last_good_runs(spark.read.parquet(f"{folder}/ci_runs.parquet")), duck(folder), LAST_GOOD_SQL)
+
+
+def test_new_templates_of_failed_runs(spark):
+    from loglens.operators.regressions import new_templates
+
+    # Made-up runs: 2 fails after 1 succeeded; 3 fails on a branch without a good run.
+    runs = spark.createDataFrame(
+        [(1, "build", None, 10, 20, "success"), (2, "build", None, 20, 30, "failure"), (3, "build", "x", 40, 50, "failure")],
+        "run_id bigint, job_name string, branch string, started_ns bigint, finished_ns bigint, outcome string")
+    lines = spark.createDataFrame(
+        [(11, 1, "step 1 done", 1), (21, 1, "step 7 done", 2), (23, 1, "disk full", 2), (22, 1, "disk full", 2),
+         (24, 1, "  ", 2), (25, 1, None, 2), (41, 1, "step 2 done", 3)],
+        "ts bigint, stream_id bigint, value string, run_id bigint")
+    assert sorted(map(tuple, new_templates(runs, lines).collect())) == [
+        (2, 1, "disk full", 2, 22), (3, None, "step <*> done", 1, 41)]
+
+
+def test_templates_of_lines_are_the_mined_ones(spark, odd):
+    from loglens.operators.templates import fill_slots, learn_templates, masked_words
+
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet")
+    mined, slots = learn_templates(lines)
+    words = lines.select("stream_id", masked_words(F.col("value")).alias("words")).where(F.size("words") > 0)
+    again = fill_slots(words, slots).groupBy("stream_id", "words").count()
+    assert again.exceptAll(mined).isEmpty() and mined.exceptAll(again).isEmpty()
