@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+KEYS = ["checkpoint_id", "batch_id"]
+BUCKETS = 256
+ARCHIVE = "checkpoint_id bigint, batch_id bigint, ts bigint, value string, bucket int"
 
 
 @contextmanager
@@ -17,15 +23,31 @@ def _dynamic_overwrite(spark: SparkSession):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """checkpoint_id, batch_id, ts, value, bucket of an archive; no rows before its first merge."""
+    try:
+        return spark.read.schema(ARCHIVE).parquet(archive)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ARCHIVE)
+
+
 def merge_batches(rows: DataFrame, archive: str) -> None:
     """Upsert rows into an archive keyed by (checkpoint_id, batch_id).
 
     Every key present in ``rows`` has its archive rows replaced; other keys
-    stay. Merging the same batch again leaves the archive unchanged.
+    stay. Merging the same batch again leaves the archive unchanged. Keys are
+    hashed into a fixed number of folders, and the folders that a merge touches
+    are replaced whole.
     """
+    new = rows.select(*KEYS, "ts", "value").withColumn("bucket", F.pmod(F.xxhash64(*KEYS), F.lit(BUCKETS)).cast("int"))
+    kept = (read_archive(rows.sparkSession, archive)
+            .join(new.select("bucket").distinct(), "bucket", "left_semi")
+            .join(new.select(*KEYS).distinct(), KEYS, "left_anti"))
+    merged = new.unionByName(kept).checkpoint()  # read in full before its folders are replaced
     with _dynamic_overwrite(rows.sparkSession):
-        (rows.hint("rebalance", "checkpoint_id", "batch_id")
-         .write.mode("overwrite").partitionBy("checkpoint_id", "batch_id").parquet(archive))
+        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(archive)
 
 
 def write_partition(rows: DataFrame, archive: str, column: str) -> None:

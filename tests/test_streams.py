@@ -55,3 +55,20 @@ STATEFUL = [
 @pytest.mark.parametrize("name,job,sql", STATEFUL, ids=[c[0] for c in STATEFUL])
 def test_replayed_batches_match_reference_sql(spark, odd, name, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+def test_merge_replaces_only_the_batches_given(spark, tmp_path):
+    from loglens.streaming.archive import merge_batches, read_archive
+
+    def merge(*rows):
+        merge_batches(spark.createDataFrame(list(rows), "checkpoint_id bigint, batch_id bigint, ts bigint, value string"),
+                      path)
+        return sorted(tuple(r)[:4] for r in read_archive(spark, path).collect())
+
+    # Made-up batches; 600 of them share 256 folders, so replaced and kept ones lie side by side.
+    path = str(tmp_path / "archive")
+    first = [(1, b, b, "old") for b in range(600)]
+    assert merge(*first) == first
+    again = [(1, 5, 5, "new"), (1, 5, 6, "new")]
+    want = sorted([r for r in first if r[1] != 5] + again)
+    assert merge(*again) == want and merge(*again) == want
