@@ -35,7 +35,7 @@ def build_session(app_name: str = "loglens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, replay tables and lineage cuts go below it, so they
+    Streaming checkpoints, intermediate tables and lineage cuts go below it, so they
     survive the loss of any executor. The setting must name storage that every
     node sees; it is required rather than guessed.
     """
