@@ -16,6 +16,8 @@ from .settle import written
 
 # Words that hold a digit: counts, dates, identifiers, addresses.
 VARIABLE_WORD = "[^\\x20\\x09-\\x0D]*[0-9][^\\x20\\x09-\\x0D]*"
+# Lines of so many words are also compared by their halves when documents are told apart.
+MIN_HALVED_WORDS = 6
 
 
 def line_templates(line: Column, min_words: int, min_general_words: int) -> Column:
@@ -38,12 +40,23 @@ def line_templates(line: Column, min_words: int, min_general_words: int) -> Colu
     return F.transform(F.array(F.split(F.trim(constant), " ")), leaves)[0]
 
 
+def other_lines(leaves: DataFrame, known: DataFrame) -> DataFrame:
+    """(copy, marks): for each text the two of its lines that stand in the fewest documents.
+
+    A line counts as often as its most frequent template, so a line that differs
+    from another document's in one half only is no sign of a different document.
+    """
+    lines = (leaves.join(known.select("template", "docs"), "template", "left")
+             .groupBy("copy", "line").agg(F.max(F.coalesce("docs", F.lit(1))).alias("docs")))
+    return lines.groupBy("copy").agg(F.slice(F.array_sort(F.collect_list(F.struct("docs", "line"))), 1, 2).alias("marks"))
+
+
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 5,
                          min_words: int = 3, min_general_words: int = 16, dropped: str | None = None) -> DataFrame:
     """Take lines of recurring templates out of ``text``; all other columns stay as they are.
 
     A template recurs when it occurs in at least ``min_docs`` documents that
-    differ in their other lines, and these are at least half of all documents
+    differ in their rarest other line, and these are at least half of all documents
     that have it. So the lines of copied documents stay for near-duplicate
     removal to judge. The document with the smallest key keeps its line, so no
     wording leaves the corpus altogether. Lines of fewer than ``min_words``
@@ -51,31 +64,31 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     rows equal in key and text are treated alike. ``dropped`` names a column to
     hold the number of lines taken out.
     """
-    lines = F.split(F.col("text"), "\n")
-    # The two smallest line hashes of a document: each line is set against the one that is not its own.
-    smallest = F.slice(F.array_sort(F.array_distinct(F.flatten(F.transform(
-        "leaves", lambda x: F.slice(x, 1, 1))))), 1, 2)
-    template = F.get("templates", F.lit(0))
+    lines = F.split(F.col(text), "\n")
     leaves = written(
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col(key).isNotNull())
-        .select("key", F.xxhash64("text").alias("copy"),
-                F.transform(lines, lambda x: line_templates(x, min_words, min_general_words)).alias("leaves"))
-        .select("key", "copy", smallest.alias("marks"), F.posexplode("leaves").alias("line", "templates"))
-        .select("key", "copy", "line", "templates",
-                F.when(F.get("marks", F.lit(0)) != template, F.get("marks", F.lit(0)))
-                .otherwise(F.get("marks", F.lit(1))).alias("rest"))
-        .select("key", "copy", "line", "rest", F.explode("templates").alias("template")), "line-templates")
-    recurring = (leaves.groupBy("template", "rest").agg(F.count("*").alias("docs"), F.min("key").alias("first"))
-                 .groupBy("template").agg(F.count("*").alias("settings"), F.sum("docs").alias("docs"),
-                                          F.min("first").alias("first"))
+        docs.where(F.col(key).isNotNull())
+        .select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"),
+                F.explode(F.transform(lines, lambda x: line_templates(x, min_words, min(min_general_words, MIN_HALVED_WORDS)))).alias("templates"))
+        .select("key", "copy", F.get("templates", F.lit(0)).alias("line"), F.explode("templates").alias("template")),
+        "line-templates")
+    # A template of one document can't recur; most are such.
+    known = written(leaves.groupBy("template").agg(F.count("*").alias("docs"), F.min("key").alias("first"))
+                    .where("docs > 1"), "known-templates")
+    mark = F.when(F.col("marks")[0]["line"] != F.col("line"), F.col("marks")[0]["line"]).otherwise(F.get("marks", F.lit(1))["line"])
+    recurring = (leaves.join(known.select("template"), "template", "left_semi")
+                 .groupBy("copy", "line", "template").agg(F.count("*").alias("docs"))
+                 .join(other_lines(leaves, known), "copy")
+                 .groupBy("template", mark.alias("rest")).agg(F.sum("docs").alias("docs"))
+                 .groupBy("template").agg(F.count("*").alias("settings"), F.sum("docs").alias("docs"))
                  .where((F.col("settings") >= min_docs) & (2 * F.col("settings") >= F.col("docs")))
-                 .select("template", "first"))
-    out = (leaves.select("key", "copy", "line", "template").join(recurring, "template")
-           .where(F.col("key") != F.col("first"))
-           .groupBy(F.col("key").alias("__key"), F.col("copy").alias("__copy")).agg(F.collect_set("line").alias("__lines")))
-    kept = F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains(F.col("__lines"), i))
+                 .select("template").join(known.select("template", "first"), "template"))
+    out = (leaves.join(recurring, "template").where(F.col("key") != F.col("first"))
+           .groupBy(F.col("key").alias("__key"), F.col("copy").alias("__copy"))
+           .agg(F.collect_set("template").alias("__templates")))
+    kept = F.filter(lines, lambda x: ~F.arrays_overlap(line_templates(x, min_words, min_general_words), F.col("__templates")))
     joined = docs.join(out, (F.col(key) == F.col("__key")) & (F.xxhash64(F.col(text)) == F.col("__copy")), "left")
-    cleaned = joined.withColumn(text, F.when(F.col("__lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
+    cleaned = joined.withColumn("__kept", F.when(F.col("__templates").isNotNull(), kept))
     if dropped:
-        cleaned = cleaned.withColumn(dropped, F.coalesce(F.size("__lines"), F.lit(0)))
-    return cleaned.drop("__key", "__copy", "__lines")
+        cleaned = cleaned.withColumn(dropped, F.when(F.col("__kept").isNotNull(), F.size(lines) - F.size("__kept")).otherwise(0))
+    return (cleaned.withColumn(text, F.coalesce(F.array_join("__kept", "\n"), F.col(text)))
+            .drop("__key", "__copy", "__templates", "__kept"))
