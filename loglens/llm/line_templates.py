@@ -71,12 +71,12 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
                 F.explode(F.transform(lines, lambda x: line_templates(x, min_words, min(min_general_words, MIN_HALVED_WORDS)))).alias("templates"))
         .select("key", "copy", F.get("templates", F.lit(0)).alias("line"), F.explode("templates").alias("template")),
         "line-templates")
-    # A template of one document can't recur; most are such.
-    known = written(leaves.groupBy("template").agg(F.count("*").alias("docs"), F.min("key").alias("first"))
+    # A template of one text can't recur, however often it stands there; most are such.
+    known = written(leaves.groupBy("template").agg(F.count_distinct("copy").alias("docs"), F.min("key").alias("first"))
                     .where("docs > 1"), "known-templates")
     mark = F.when(F.col("marks")[0]["line"] != F.col("line"), F.col("marks")[0]["line"]).otherwise(F.get("marks", F.lit(1))["line"])
     recurring = (leaves.join(known.select("template"), "template", "left_semi")
-                 .groupBy("copy", "line", "template").agg(F.count("*").alias("docs"))
+                 .groupBy("copy", "line", "template").agg(F.count_distinct("key").alias("docs"))
                  .join(other_lines(leaves, known), "copy")
                  .groupBy("template", mark.alias("rest")).agg(F.sum("docs").alias("docs"))
                  .groupBy("template").agg(F.count("*").alias("settings"), F.sum("docs").alias("docs"))
