@@ -20,10 +20,12 @@ VARIABLE_WORD = "[^\\x20\\x09-\\x0D]*[0-9][^\\x20\\x09-\\x0D]*"
 MIN_HALVED_WORDS = 6
 
 
-def line_templates(line: Column, min_words: int, min_general_words: int) -> Column:
+def line_templates(line: Column, min_words: int, min_general_words: int, halves: bool = False) -> Column:
     """Hashes of the templates a line belongs to; none for a line of fewer than ``min_words`` words.
 
     Words are told apart by single spaces here: equal lines are split alike.
+    With ``halves``, both plain halves of a line of ``MIN_HALVED_WORDS`` words
+    are added: one of them outlives any single changed word.
     """
     constant = F.when(line.rlike("[0-9]"), F.regexp_replace(line, VARIABLE_WORD, "*")).otherwise(line)
 
@@ -31,24 +33,34 @@ def line_templates(line: Column, min_words: int, min_general_words: int) -> Colu
         count = F.size(w)
         half = (count / 2).cast("int")
         whole = F.xxhash64(count, F.lit(0), w)
-        return (F.when(count < min_words, F.array().cast("array<bigint>"))
-                .when(count < min_general_words, F.array(whole))
-                .otherwise(F.array(whole, F.xxhash64(count, F.lit(1), F.slice(w, F.lit(1), half)),
-                                   F.xxhash64(count, F.lit(2), F.slice(w, 1, 2), F.slice(w, half + 1, count)))))
+        head = F.xxhash64(count, F.lit(1), F.slice(w, F.lit(1), half))
+        general = F.xxhash64(count, F.lit(2), F.slice(w, 1, 2), F.slice(w, half + 1, count))
+        found = F.when(count < min_words, F.array().cast("array<bigint>"))
+        if not halves:
+            return found.when(count < min_general_words, F.array(whole)).otherwise(F.array(whole, head, general))
+        tail = F.xxhash64(count, F.lit(3), F.slice(w, half + 1, count))
+        return (found.when(count < min(min_general_words, MIN_HALVED_WORDS), F.array(whole))
+                .when(count < min_general_words, F.array(whole, head, tail))
+                .otherwise(F.array(whole, head, general, tail)))
 
     # The one-element array names the words once, so they are split once per line.
     return F.transform(F.array(F.split(F.trim(constant), " ")), leaves)[0]
 
 
 def other_lines(leaves: DataFrame, known: DataFrame) -> DataFrame:
-    """(copy, marks): for each text the two of its lines that stand in the fewest documents.
+    """(copy, marks): for each text the rarest templates of two of its lines, rarest first.
 
-    A line counts as often as its most frequent template, so a line that differs
-    from another document's in one half only is no sign of a different document.
+    Templates far rarer than another one of their line don't count: they come
+    from a changed word. So a change takes marks away but adds none, and near
+    copies agree in their rarest mark.
     """
+    found = F.collect_set(F.struct(F.coalesce("docs", F.lit(1)).alias("docs"), "template"))
+    rarest = F.array_min(F.filter("found", lambda x: 2 * x["docs"] > F.array_max("found")["docs"]))
     lines = (leaves.join(known.select("template", "docs"), "template", "left")
-             .groupBy("copy", "line").agg(F.max(F.coalesce("docs", F.lit(1))).alias("docs")))
-    return lines.groupBy("copy").agg(F.slice(F.array_sort(F.collect_list(F.struct("docs", "line"))), 1, 2).alias("marks"))
+             .groupBy("copy", "line").agg(found.alias("found"))
+             .select("copy", "line", rarest.alias("top")))
+    mark = F.struct("top.docs", "top.template", "line")
+    return lines.groupBy("copy").agg(F.slice(F.array_sort(F.collect_list(mark)), 1, 2).alias("marks"))
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 5,
@@ -56,9 +68,9 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     """Take lines of recurring templates out of ``text``; all other columns stay as they are.
 
     A template recurs when it occurs in at least ``min_docs`` documents that
-    differ in their rarest other line, and these are at least half of all documents
-    that have it. So the lines of copied documents stay for near-duplicate
-    removal to judge. The document with the smallest key keeps its line, so no
+    differ in the rarest of their other lines. Copies of a document agree in it and count
+    once, however many there are, so lines that only they share stay for
+    near-duplicate removal to judge. The document with the smallest key keeps its line, so no
     wording leaves the corpus altogether. Lines of fewer than ``min_words``
     words stay. A null or empty text, and a row with a null key, stays as it is;
     rows equal in key and text are treated alike. ``dropped`` names a column to
@@ -68,19 +80,18 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     leaves = written(
         docs.where(F.col(key).isNotNull())
         .select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"),
-                F.explode(F.transform(lines, lambda x: line_templates(x, min_words, min(min_general_words, MIN_HALVED_WORDS)))).alias("templates"))
+                F.explode(F.transform(lines, lambda x: line_templates(x, min_words, min_general_words, halves=True))).alias("templates"))
         .select("key", "copy", F.get("templates", F.lit(0)).alias("line"), F.explode("templates").alias("template")),
         "line-templates")
     # A template of one text can't recur, however often it stands there; most are such.
     known = written(leaves.groupBy("template").agg(F.count_distinct("copy").alias("docs"), F.min("key").alias("first"))
                     .where("docs > 1"), "known-templates")
-    mark = F.when(F.col("marks")[0]["line"] != F.col("line"), F.col("marks")[0]["line"]).otherwise(F.get("marks", F.lit(1))["line"])
-    recurring = (leaves.join(known.select("template"), "template", "left_semi")
-                 .groupBy("copy", "line", "template").agg(F.count_distinct("key").alias("docs"))
+    one, two = F.get("marks", F.lit(0)), F.get("marks", F.lit(1))
+    rest = F.when(one["line"] != F.col("line"), one["template"]).otherwise(two["template"])
+    recurring = (leaves.join(known.select("template"), "template", "left_semi").select("copy", "line", "template").distinct()
                  .join(other_lines(leaves, known), "copy")
-                 .groupBy("template", mark.alias("rest")).agg(F.sum("docs").alias("docs"))
-                 .groupBy("template").agg(F.count("*").alias("settings"), F.sum("docs").alias("docs"))
-                 .where((F.col("settings") >= min_docs) & (2 * F.col("settings") >= F.col("docs")))
+                 .select("template", rest.alias("rest")).distinct()
+                 .groupBy("template").agg(F.count("*").alias("settings")).where(F.col("settings") >= min_docs)
                  .select("template").join(known.select("template", "first"), "template"))
     out = (leaves.join(recurring, "template").where(F.col("key") != F.col("first"))
            .groupBy(F.col("key").alias("__key"), F.col("copy").alias("__copy"))
