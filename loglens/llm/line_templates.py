@@ -47,30 +47,41 @@ def line_templates(line: Column, min_words: int, min_general_words: int, halves:
     return F.transform(F.array(F.split(F.trim(constant), " ")), leaves)[0]
 
 
-def other_lines(leaves: DataFrame, known: DataFrame) -> DataFrame:
-    """(copy, marks): for each text the rarest templates of two of its lines, rarest first.
+def longer_than(line: Column, words: int) -> Column:
+    """Whether a line has more than so many words; only lines of enough characters are split to count them."""
+    return (F.length(line) > 2 * words) & (F.size(F.split(F.trim(line), " ")) > words)
+
+
+def other_lines(leaves: DataFrame, shared: DataFrame, min_docs: int) -> DataFrame:
+    """(copy, marks, distinct): for each text the rarest templates of two of its lines, rarest first.
 
     Templates far rarer than another one of their line don't count: they come
     from a changed word. So a change takes marks away but adds none, and near
-    copies agree in their rarest mark.
+    copies agree in their rarest mark. A text is distinct if it has lines of its
+    own, and no fewer than lines that stand in some but not ``min_docs`` documents.
     """
-    found = F.collect_set(F.struct(F.coalesce("docs", F.lit(1)).alias("docs"), "template"))
     rarest = F.array_min(F.filter("found", lambda x: 2 * x["docs"] > F.array_max("found")["docs"]))
-    lines = (leaves.join(known.select("template", "docs"), "template", "left")
-             .groupBy("copy", "line").agg(found.alias("found"))
+    # Each line once as if it stood here only, which its shared templates then overrule.
+    lines = (leaves.where(F.col("template") == F.col("line")).select("copy", "line", "template", F.lit(1).cast("long").alias("docs"))
+             .union(shared.select("copy", "line", "template", "docs"))
+             .groupBy("copy", "line").agg(F.collect_set(F.struct("docs", "template")).alias("found"))
              .select("copy", "line", rarest.alias("top")))
     mark = F.struct("top.docs", "top.template", "line")
-    return lines.groupBy("copy").agg(F.slice(F.array_sort(F.collect_list(mark)), 1, 2).alias("marks"))
+    own, few = F.count_if(F.col("top.docs") == 1), F.count_if(F.col("top.docs").between(2, min_docs - 1))
+    return lines.groupBy("copy").agg(F.slice(F.array_sort(F.collect_list(mark)), 1, 2).alias("marks"),
+                                     ((own > 0) & (own >= few)).alias("distinct"))
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 5,
-                         min_words: int = 3, min_general_words: int = 16, dropped: str | None = None) -> DataFrame:
+                         min_words: int = 3, min_general_words: int = 16, passage_words: int = 50,
+                         dropped: str | None = None) -> DataFrame:
     """Take lines of recurring templates out of ``text``; all other columns stay as they are.
 
     A template recurs when it occurs in at least ``min_docs`` documents that
     differ in the rarest of their other lines. Copies of a document agree in it and count
     once, however many there are, so lines that only they share stay for
-    near-duplicate removal to judge. The document with the smallest key keeps its line, so no
+    near-duplicate removal to judge. For a line of more than ``passage_words``
+    words two documents suffice that have little else in common. The document with the smallest key keeps its line, so no
     wording leaves the corpus altogether. Lines of fewer than ``min_words``
     words stay. A null or empty text, and a row with a null key, stays as it is;
     rows equal in key and text are treated alike. ``dropped`` names a column to
@@ -79,21 +90,24 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     lines = F.split(F.col(text), "\n")
     leaves = written(
         docs.where(F.col(key).isNotNull())
-        .select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"),
-                F.explode(F.transform(lines, lambda x: line_templates(x, min_words, min_general_words, halves=True))).alias("templates"))
-        .select("key", "copy", F.get("templates", F.lit(0)).alias("line"), F.explode("templates").alias("template")),
-        "line-templates")
+        .select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), F.explode(F.transform(lines, lambda x: F.struct(
+            line_templates(x, min_words, min_general_words, halves=True).alias("templates"), longer_than(x, passage_words).alias("passage")))).alias("found"))
+        .select("key", "copy", F.get("found.templates", F.lit(0)).alias("line"), "found.passage",
+                F.explode("found.templates").alias("template"))
+        .withColumn("passage", F.col("passage") & (F.col("template") == F.col("line"))), "line-templates")
     # A template of one text can't recur, however often it stands there; most are such.
-    known = written(leaves.groupBy("template").agg(F.count_distinct("copy").alias("docs"), F.min("key").alias("first"))
-                    .where("docs > 1"), "known-templates")
+    known = (leaves.groupBy("template").agg(F.count_distinct("copy").alias("docs"), F.min("key").alias("first"))
+             .where("docs > 1"))
+    shared = written(leaves.join(known, "template"), "shared-templates")
     one, two = F.get("marks", F.lit(0)), F.get("marks", F.lit(1))
     rest = F.when(one["line"] != F.col("line"), one["template"]).otherwise(two["template"])
-    recurring = (leaves.join(known.select("template"), "template", "left_semi").select("copy", "line", "template").distinct()
-                 .join(other_lines(leaves, known), "copy")
-                 .select("template", rest.alias("rest")).distinct()
-                 .groupBy("template").agg(F.count("*").alias("settings")).where(F.col("settings") >= min_docs)
-                 .select("template").join(known.select("template", "first"), "template"))
-    out = (leaves.join(recurring, "template").where(F.col("key") != F.col("first"))
+    recurring = (shared.select("copy", "line", "template", "passage").distinct()
+                 .join(other_lines(leaves, shared, min_docs), "copy")
+                 .groupBy("template", "passage", rest.alias("rest")).agg(F.max("distinct").alias("distinct"))
+                 .groupBy("template", "passage").agg(F.count("*").alias("settings"), F.count_if("distinct").alias("distinct"))
+                 .where((F.col("settings") >= min_docs) | (F.col("passage") & (F.col("distinct") >= 2)))
+                 .select("template").distinct())
+    out = (shared.join(recurring, "template", "left_semi").where(F.col("key") != F.col("first"))
            .groupBy(F.col("key").alias("__key"), F.col("copy").alias("__copy"))
            .agg(F.collect_set("template").alias("__templates")))
     kept = F.filter(lines, lambda x: ~F.arrays_overlap(line_templates(x, min_words, min_general_words), F.col("__templates")))
