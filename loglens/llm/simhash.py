@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .golay import MAX_BITS, fuzzy_keys
-from .settle import settled
+from .settle import settled, written
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SEED = 42
@@ -155,7 +155,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4,
                          max_bits: int = 4) -> DataFrame:
-    """Keep the row with the smallest key of each group of near duplicates; columns unchanged."""
-    groups = near_duplicate_groups(docs, key, text, shingle_words, max_bits)
-    others = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("__other")).distinct()
-    return docs.join(others, F.col(key) == F.col("__other"), "left_anti")
+    """Keep one row of each group of near duplicates, that with the smallest key; columns unchanged.
+
+    Of rows that share this key one stays. A null key comes after all others.
+    """
+    # Row numbers hold only once they are written.
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    ranked = rows.select(F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("__row").alias("row")).alias("rank"),
+                         F.col(text).alias("text"))
+    kept = near_duplicate_groups(ranked, "rank", "text", shingle_words, max_bits).select(F.col("component_id.row").alias("__row")).distinct()
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
