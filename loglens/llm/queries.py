@@ -5,15 +5,17 @@ Rows whose key falls into a fixed bucket are held out: nothing is learnt from th
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import (language, line_templates, mixing, neighbours, page_text, pieces, quality_classifier, quality_rules,
-               simhash, toxicity)
+from . import (contamination, language, line_templates, mixing, neighbours, page_text, pieces, quality_classifier,
+               quality_rules, simhash, source_divergence, toxicity, vector_codes)
 from .sampling import bucket_of
+from .settle import settled
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -104,3 +106,35 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest rows of every hundredth vector: query_id, rank, vec_id, score."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in passages of the benchmark.
+
+    doc_id, n_words, n_hit, n_items, items_sha256 (of the items' sorted ids joined by commas), contaminated.
+    """
+    found = contamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return (found.withColumn("n_hit", hit)
+            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every usable vector: vec_id, code, error, label_error, codebooks_sha256.
+
+    ``label_error`` is the error of all rows with the same label, rows without one together.
+    """
+    codes, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"), keep=("label",))
+    numbers = ",".join(str(x) for part in books.parts for x in part.ravel().tolist())
+    codes = settled(codes)
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "")
+    return (codes.join(totals, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", code.alias("code"), "error", "label_error",
+                    F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms: lang, source, part, item, value, rank."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"))
