@@ -27,41 +27,49 @@ TERM_BYTES = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90
 # Shares are whole numbers out of this many.
 WHOLE = 1_000_000_000
 # Terms counted, and pairs corrected, before a task hands on what it has summed up.
-HELD_TERMS = 300_000
-HELD_PAIRS = 200_000
+HELD_TERMS = 1_000_000
+PAIRS_AT_ONCE = 500_000
 
 
-def term_counts(docs: DataFrame, lang: str, source: str, text: str) -> DataFrame:
-    """(lang, source, term, n, docs): occurrences and documents of each term; a null term names the group alone."""
+def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
+    """(lang, term, lang_n, sources) of the terms in at least ``min_docs`` documents of a language.
 
+    ``sources`` lists (source, n) with the occurrences in each source that has the term.
+    Tasks send sums over many documents, dealt out by language and term at once,
+    so no further shuffle is needed.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[tuple[str, str], Counter] = {}
-        holders: dict[tuple[str, str], Counter] = {}
+        # Occurrences after the first in a document.
+        repeats: dict[tuple[str, str], Counter] = {}
 
         def sums() -> Iterator[pa.RecordBatch]:
             for group, found in words.items():
-                terms = [None, *found]
+                again, n = repeats[group], pa.array(found.values(), pa.int64())
+                once = pa.array([n - again[t] if t in again else n for t, n in found.items()], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([group[0]] * len(terms)), pa.array([group[1]] * len(terms)),
-                     pa.array(terms, pa.binary()).cast(pa.string()), pa.array([0, *found.values()], pa.int64()),
-                     pa.array([0, *(holders[group][t] for t in found)], pa.int64())], names=["lang", "source", "term", "n", "docs"])
+                    [pa.array([group[0]] * len(found), pa.string()), pa.array([group[1]] * len(found), pa.string()),
+                     pa.array(found, pa.binary()).cast(pa.string()), n, once], names=["lang", "source", "term", "n", "docs"])
             words.clear()
-            holders.clear()
+            repeats.clear()
 
         for batch in batches:
-            for *group, value in zip(*(column for column in batch.columns)):
-                group = tuple(x.as_py() for x in group)
-                terms = value.as_py().encode("utf-8", "replace").translate(TERM_BYTES).split()
+            for lang, source, text in zip(*batch.columns):
+                group = (lang.as_py(), source.as_py())
+                terms = text.as_py().encode("utf-8", "replace").translate(TERM_BYTES).split()
                 words.setdefault(group, Counter()).update(terms)
-                holders.setdefault(group, Counter()).update(set(terms))
+                seen: set[bytes] = set()
+                repeats.setdefault(group, Counter()).update([t for t in terms if t in seen or seen.add(t)])
             if sum(map(len, words.values())) > HELD_TERMS:
                 yield from sums()
         yield from sums()
 
-    given = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
-                          for c, name in ((lang, "lang"), (source, "source"), (text, "text"))))
-    return (given.mapInArrow(counted, "lang string, source string, term string, n bigint, docs bigint")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    return (docs.mapInArrow(counted, "lang string, source string, term string, n bigint, docs bigint")
+            .repartition("lang", "term")
+            .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+            .groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"),
+                                         F.collect_list(F.struct("source", "n")).alias("sources"))
+            .where(F.col("docs") >= min_docs).drop("docs"))
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -79,50 +87,49 @@ def gaps(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
-class TermTree:
-    """A frequent-pattern tree over sorted paths that holds only the path at hand.
+def tree_nodes(starts: np.ndarray, items: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of the tree of sorted paths: the row that brings each in, its depth, and the terms passing it.
 
-    A node is (source, share, share of a missing term). Once no later path can
-    pass through a node, its corrections with every node above it are summed,
-    each counted for all terms that passed.
+    Path ``i`` is ``items[starts[i]:starts[i + 1]]`` and stands for ``terms[i]``
+    terms. A path brings in the nodes after its common beginning with the path before.
     """
-
-    def __init__(self) -> None:
-        self.path: list[tuple[int, int, int]] = []
-        self.terms: list[int] = []
-        self.pairs: list[tuple[int, ...]] = []
-        self.sums: Counter = Counter()
-
-    def insert(self, path: list[tuple[int, int, int]], terms: int) -> None:
-        shared = 0
-        while shared < min(len(path), len(self.path)) and path[shared] == self.path[shared]:
-            shared += 1
-        self.close(shared)
-        self.path += path[shared:]
-        self.terms += [0] * (len(path) - shared)
-        self.terms[-1] += terms
-
-    def close(self, depth: int) -> None:
-        """Leave all nodes below ``depth``."""
-        while len(self.path) > depth:
-            node, terms = self.path.pop(), self.terms.pop()
-            self.pairs += [(*above, *node, terms) for above in self.path]
-            if self.path:
-                self.terms[-1] += terms
-        if len(self.pairs) > HELD_PAIRS:
-            self.correct()
-
-    def correct(self) -> None:
-        if not self.pairs:
-            return
-        one, p, no_p, two, q, no_q, terms = np.array(self.pairs, np.int64).T
-        self.pairs = []
-        values = terms * (gaps(p, q) - gaps(p, no_q) - gaps(no_p, q) + gaps(no_p, no_q))
-        keys, at = np.unique(np.stack([one, two]), axis=1, return_inverse=True)
-        totals = np.zeros(keys.shape[1], np.int64)
-        np.add.at(totals, at.ravel(), values)
-        for a, b, total in zip(*keys.tolist(), totals.tolist()):
-            self.sums[a, b] += total
+    sizes, rows = np.diff(starts), np.arange(len(starts) - 1)
+    found = []
+    alike = np.zeros(len(rows), bool)
+    alike[1:] = True
+    for depth in range(int(sizes.max(initial=0))):
+        here = sizes > depth
+        at = np.where(here, starts[:-1] + depth, 0)
+        alike[1:] &= here[1:] & here[:-1] & (items[at[1:]] == items[at[:-1]]).all(axis=1)
+        brought = np.flatnonzero(here & ~alike)
+        # Rows without this depth pass no node, so they add nothing to the one before.
+        passing = np.add.reduceat(np.where(here, terms, 0), brought)
+        found.append((brought, np.full(len(brought), depth), passing))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def path_corrections(starts: np.ndarray, items: np.ndarray, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(pairs of sources, sums): every node corrected once with each node above it, for all terms that pass.
+
+    Items are (source, share, share of a missing term).
+    """
+    row, depth, passing = tree_nodes(starts, items, terms)
+    ends = np.cumsum(depth)
+    done = 0
+    while done < len(row):
+        stop = max(done + 1, int(np.searchsorted(ends, (ends[done - 1] if done else 0) + PAIRS_AT_ONCE, "right")))
+        pick = slice(done, stop)
+        above = np.arange(depth[pick].sum()) - np.repeat(np.cumsum(depth[pick]) - depth[pick], depth[pick])
+        first = np.repeat(starts[row[pick]], depth[pick])
+        one, p, no_p = items[first + above].T
+        two, q, no_q = items[first + np.repeat(depth[pick], depth[pick])].T
+        values = np.repeat(passing[pick], depth[pick]) * (gaps(p, q) - gaps(p, no_q) - gaps(no_p, q) + gaps(no_p, no_q))
+        pairs = one << 32 | two
+        order = np.argsort(pairs)
+        known, begin = np.unique(pairs[order], return_index=True)
+        if len(known):
+            yield known, np.add.reduceat(values[order], begin)
+        done = stop
 
 
 def shared_term_corrections(counts: DataFrame) -> DataFrame:
@@ -132,19 +139,19 @@ def shared_term_corrections(counts: DataFrame) -> DataFrame:
     most of their path. A tree that is cut between two tasks gives the same sums.
     """
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees: dict[str, TermTree] = {}
         for batch in batches:
-            for row in batch.to_pylist():
-                tree = trees.setdefault(row["lang"], TermTree())
-                tree.insert([(x["place"], x["p"], x["no_p"]) for x in row["path"]], row["terms"])
-        for lang, tree in trees.items():
-            tree.close(0)
-            tree.correct()
-            pairs = list(tree.sums)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(pairs), pa.string()), pa.array([a for a, _ in pairs], pa.int32()),
-                 pa.array([b for _, b in pairs], pa.int32()), pa.array(list(tree.sums.values()), pa.int64())],
-                names=["lang", "one", "two", "value"])
+            langs = batch.column(0).to_pylist()
+            edges = [0, *(i for i in range(1, len(langs)) if langs[i] != langs[i - 1]), len(langs)]
+            for a, b in zip(edges, edges[1:]):
+                part = batch.slice(a, b - a)
+                if not len(part):
+                    continue
+                starts = part.column(1).offsets.to_numpy()
+                items = np.stack([x.to_numpy().astype(np.int64) for x in part.column(1).flatten().flatten()], axis=1)
+                for pairs, sums in path_corrections(starts - starts[0], items, part.column(2).to_numpy()):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([langs[a]] * len(pairs), pa.string()), pa.array((pairs >> 32).astype(np.int32)),
+                         pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(sums)], names=["lang", "one", "two", "value"])
 
     paths = (counts.groupBy("lang", "term").agg(F.array_sort(F.collect_list(F.struct("place", "p", "no_p"))).alias("path"))
              .where(F.size("path") > 1).groupBy("lang", "path").agg(F.count("*").alias("terms")))
@@ -165,15 +172,14 @@ def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", t
     without terms is compared like any other, a language without terms has
     differences of 0, and an empty table gives no rows.
     """
-    counts = written(term_counts(docs, lang, source, text), "term-counts")
-    terms = (counts.where(F.col("term").isNotNull()).groupBy("lang", "term")
-             .agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= min_docs).drop("docs"))
-    kept = written(counts.drop("docs").join(terms, ["lang", "term"]), "kept-terms")
-    langs = (kept.groupBy("lang", "term").agg(F.first("lang_n").alias("n"))
-             .groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total")))
+    given = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
+                          for c, name in ((lang, "lang"), (source, "source"), (text, "text"))))
+    terms = written(term_counts(given, min_docs), "kept-terms")
+    kept = terms.select("lang", "term", "lang_n", F.inline("sources"))
+    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     order = Window.partitionBy("lang").orderBy(F.desc("own_terms"), "source")
     sources = written(
-        counts.select("lang", "source").distinct()
+        given.select("lang", "source").distinct()
         .join(kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("own_terms")), ["lang", "source"], "left")
         .join(langs, "lang", "left").na.fill(0)
         .withColumn("no_p", share(F.lit(0), F.col("total"), F.col("terms")))
