@@ -3,7 +3,10 @@
 Each stage takes (spark, docs, tables_folder) and works on all rows its
 predecessor kept. ``run`` writes every stage's rows as Parquet below the shared
 checkpoint folder and hands the written table on, so a lost executor never
-costs more than the stage at work.
+costs more than the stage at work. Documents without letters, null and empty ones
+included, go in the first stage; rows delivered several times are one in the
+third; columns that ``documents`` has beyond its usual ones are carried along up
+to the last stage. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,9 +21,11 @@ from loglens.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: no letters, or no lead of one language."""
-    judged = language.detect_languages(docs, language.fit_languages(docs))
-    return judged.where("accepted").select(*docs.columns)
+    """Drop documents whose language can't be told: no letters, or no lead of one language.
+
+    Where no document names its language there is nothing to tell apart, and all with letters stay.
+    """
+    return language.keep_known_languages(docs, language.fit_languages(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

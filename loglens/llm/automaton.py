@@ -40,7 +40,8 @@ class WordAutomaton:
 
     def matches(self, text: str) -> list[tuple[int, int, int]]:
         """(position in the text, term, edits) of every word that matches, in text order."""
-        lowered = text.lower()
+        # The one letter that becomes two in lower case would shift all positions after it.
+        lowered = text.replace("\u0130", "i").lower()
         points = np.frombuffer(lowered.encode("utf-32-le", "replace"), dtype=np.uint32)
         kinds = np.append(self.classes[np.minimum(points, len(self.classes) - 1)], np.uint8(END))
         inside = kinds != END

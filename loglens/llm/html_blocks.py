@@ -25,6 +25,11 @@ CHROME_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb
                          "notice popup promo related replies respond share sharing sidebar social sponsored subscribe "
                          "toolbar widget".split())
 MAIN_NAMES = frozenset("article articlebody main".split())
+# Words that may stand beside them in a compound name and say nothing of their own.
+PLAIN_NAMES = frozenset("area bar block body box buttons container content form inner item items links list outer section "
+                        "slot text unit wrap wrapper".split())
+# Elements that hold the text itself: a name alone doesn't take them out.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre html body".split()) | INLINE
 # A start tag that ends an open element of the same kind.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -32,19 +37,20 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 ARTICLE, OPEN, REMOVED = "article", "open", "removed"
 
 
+def named(name: str, kinds: frozenset[str]) -> bool:
+    """Whether a class name is one of ``kinds``, alone or in a compound with plain words only."""
+    parts = set(re.split(r"[-_]+", name)) - {""}
+    return bool(parts & kinds) and parts <= kinds | PLAIN_NAMES
+
+
 def role_of(tag: str, attributes: str, outer: str) -> str:
     """The role of an element inside one of role ``outer``; what is removed stays removed."""
     if outer == REMOVED or tag in CHROME or (tag == "header" and outer != ARTICLE):
         return REMOVED
-    names: set[str] = set()
-    if "=" in attributes:
-        for _, *values in ATTRIBUTE.findall(attributes):
-            for name in "".join(values).lower().split():
-                names.add(name)
-                names.update(re.split(r"[-_]", name)[:1])
-    if names & CHROME_NAMES and tag not in ("html", "body"):
+    names = {name for _, *values in ATTRIBUTE.findall(attributes) for name in "".join(values).lower().split()} if "=" in attributes else ()
+    if tag not in PROSE and any(named(name, CHROME_NAMES) for name in names):
         return REMOVED
-    return ARTICLE if outer == ARTICLE or tag in MAIN or names & MAIN_NAMES else OPEN
+    return ARTICLE if outer == ARTICLE or tag in MAIN or any(named(name, MAIN_NAMES) for name in names) else OPEN
 
 
 def text_blocks(html: str | None) -> list[tuple[str, str]]:

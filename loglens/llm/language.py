@@ -41,8 +41,9 @@ class LanguageModel:
 
 
 def letters(text: str) -> str:
-    """Lower-case words of letters only, one space apart."""
-    return NOT_LETTERS.sub(" ", text.lower()).strip()
+    """Lower-case words of letters only, one space apart; empty where only fractions or raised digits are left."""
+    found = NOT_LETTERS.sub(" ", text.lower()).strip()
+    return found if any(map(str.isalpha, found)) else ""
 
 
 def fit_languages(rows: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
@@ -57,17 +58,8 @@ def fit_languages(rows: DataFrame, text: str = "text", lang: str = "lang", key:
     return LanguageModel(tuple(known), tuple(known.values()))
 
 
-def detect_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
-                     min_margin: float = 0.0005) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``accepted`` to every row; all else stays as it is.
-
-    ``lang_pred`` is the language with the smallest size, ``und`` for a null text
-    or one without letters. ``score`` is its share of the evidence, from the byte
-    lead over the other languages (1 over the number of languages in a tie).
-    ``accepted`` is false for ``und`` and where the lead over the runner-up is
-    below ``min_margin`` of the text's bytes or there is none. Ties go to the
-    language that sorts first. Columns of these names in ``docs`` are replaced.
-    """
+def judged_languages(docs: DataFrame, model: LanguageModel, text: str, min_margin: float) -> DataFrame:
+    """Add ``__language`` to every row: lang, score and accepted, as ``detect_languages`` explains them."""
     languages = model.languages
 
     @F.arrow_udf("struct<lang:string,score:double,margin:double>")
@@ -93,11 +85,35 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
                 [pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(margins, pa.float64())],
                 names=["lang", "score", "margin"])
 
-    judged = docs.withColumn("__language", classify(F.col(text)))
     margin = F.col("__language.margin")
-    return (judged
+    accepted = (F.col("__language.lang") != UNDETERMINED) & (margin > 0) & (margin >= min_margin)
+    return (docs.withColumn("__language", classify(F.col(text)))
+            .withColumn("__language", F.struct("__language.lang", "__language.score", accepted.alias("accepted"))))
+
+
+def detect_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
+                     min_margin: float = 0.0005) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``accepted`` to every row; all else stays as it is.
+
+    ``lang_pred`` is the language with the smallest size, ``und`` for a null text
+    or one without letters. ``score`` is its share of the evidence, from the byte
+    lead over the other languages (1 over the number of languages in a tie).
+    ``accepted`` is false for ``und`` and where the lead over the runner-up is
+    below ``min_margin`` of the text's bytes or there is none. Ties go to the
+    language that sorts first. Columns of these names in ``docs`` are replaced.
+    """
+    return (judged_languages(docs, model, text, min_margin)
             .withColumn("lang_pred", F.col("__language.lang"))
             .withColumn("score", F.col("__language.score"))
-            .withColumn("accepted", (F.col("__language.lang") != UNDETERMINED)
-                        & (margin > 0) & (margin >= min_margin))
+            .withColumn("accepted", F.col("__language.accepted"))
             .drop("__language"))
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel, text: str = "text", min_margin: float = 0.0005) -> DataFrame:
+    """The rows whose language ``detect_languages`` accepts, their columns unchanged.
+
+    A model without languages can't tell any apart; then all texts with letters stay.
+    """
+    if not model.languages:
+        return docs.where(F.col(text).rlike("\\p{L}"))
+    return judged_languages(docs, model, text, min_margin).where("__language.accepted").drop("__language")

@@ -1,10 +1,10 @@
 """Removing lines that recur across documents, by a template tree.
 
-A line takes a fixed path through the tree: its number of words, then its two
-leading words. The leaf generalises what varies: words with a digit become a
-placeholder, and a long line also stands under each of its halves, the other
-half being left open. A template that recurs in many otherwise different
-documents is boilerplate.
+A line's path through the tree is its number of words, then its leading words.
+The leaf generalises what varies: words with a digit become a placeholder, unless
+they make up half of the line, and of a long line one fifth may be left open, the
+leading one in a branch of its own. So lines of one template agree in most of their
+words. A template that recurs in many otherwise different documents is boilerplate.
 """
 
 from __future__ import annotations
@@ -18,33 +18,49 @@ from .settle import written
 VARIABLE_WORD = "[^\\x20\\x09-\\x0D]*[0-9][^\\x20\\x09-\\x0D]*"
 # Lines of so many words are also compared by their halves when documents are told apart.
 MIN_HALVED_WORDS = 6
+# Equal parts of a long line, any one of which may vary.
+OPEN_PARTS = 5
+
+
+def template_words(line: Column) -> Column:
+    """The line's words, those with a digit as ``0`` unless half of the line or more are such."""
+    plain = F.split(F.trim(line), " ")
+    masked = F.split(F.trim(F.regexp_replace(line, VARIABLE_WORD, "0")), " ")
+    constant = F.transform(F.array(masked), lambda w: F.when(2 * F.size(F.filter(w, lambda x: x == "0")) < F.size(w), w))[0]
+    return F.when(line.rlike("[0-9]"), F.coalesce(constant, plain)).otherwise(plain)
 
 
 def line_templates(line: Column, min_words: int, min_general_words: int, halves: bool = False) -> Column:
     """Hashes of the templates a line belongs to; none for a line of fewer than ``min_words`` words.
 
-    Words are told apart by single spaces here: equal lines are split alike.
-    With ``halves``, both plain halves of a line of ``MIN_HALVED_WORDS`` words
-    are added: one of them outlives any single changed word.
+    The first is the whole line's. A line of ``min_general_words`` words also has
+    one for each fifth of it left open. Words are told apart by single spaces here:
+    equal lines are split alike. With ``halves``, both plain halves of a shorter
+    line of ``MIN_HALVED_WORDS`` words are added. One of the templates then
+    outlives any single changed word.
     """
-    constant = F.when(line.rlike("[0-9]"), F.regexp_replace(line, VARIABLE_WORD, "*")).otherwise(line)
+    places = F.array(*map(F.lit, range(OPEN_PARTS)))
 
     def leaves(w: Column) -> Column:
         count = F.size(w)
-        half = (count / 2).cast("int")
-        whole = F.xxhash64(count, F.lit(0), w)
-        head = F.xxhash64(count, F.lit(1), F.slice(w, F.lit(1), half))
-        general = F.xxhash64(count, F.lit(2), F.slice(w, 1, 2), F.slice(w, half + 1, count))
+        whole = F.xxhash64(count, F.lit(-1), w)
+
+        def edge(i: Column) -> Column:
+            return (count * i / OPEN_PARTS).cast("int")
+
+        parts = F.transform(places, lambda i: F.xxhash64(F.slice(w, edge(i) + 1, edge(i + 1) - edge(i))))
+        general = F.transform(F.array(parts), lambda p: F.transform(places, lambda i: F.xxhash64(
+            count, i, F.transform(p, lambda part, j: F.when(i != j, part)))))[0]
         found = F.when(count < min_words, F.array().cast("array<bigint>"))
-        if not halves:
-            return found.when(count < min_general_words, F.array(whole)).otherwise(F.array(whole, head, general))
-        tail = F.xxhash64(count, F.lit(3), F.slice(w, half + 1, count))
-        return (found.when(count < min(min_general_words, MIN_HALVED_WORDS), F.array(whole))
-                .when(count < min_general_words, F.array(whole, head, tail))
-                .otherwise(F.array(whole, head, general, tail)))
+        if halves:
+            half = (count / 2).cast("int")
+            both = F.array(whole, F.xxhash64(count, F.lit(-2), F.slice(w, F.lit(1), half)),
+                           F.xxhash64(count, F.lit(-3), F.slice(w, half + 1, count)))
+            found = found.when(count.between(MIN_HALVED_WORDS, min_general_words - 1), both)
+        return found.when(count < min_general_words, F.array(whole)).otherwise(F.concat(F.array(whole), general))
 
     # The one-element array names the words once, so they are split once per line.
-    return F.transform(F.array(F.split(F.trim(constant), " ")), leaves)[0]
+    return F.transform(F.array(template_words(line)), leaves)[0]
 
 
 def longer_than(line: Column, words: int) -> Column:
