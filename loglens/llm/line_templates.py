@@ -2,7 +2,7 @@
 
 A line's path through the tree is its number of words, then its leading words.
 The leaf generalises what varies: words with a digit become a placeholder, unless
-they make up half of the line, and of a long line one fifth may be left open, the
+they make up half of the line, and of a long line one quarter may be left open, the
 leading one in a branch of its own. So lines of one template agree in most of their
 words. A template that recurs in many otherwise different documents is boilerplate.
 """
@@ -19,7 +19,7 @@ VARIABLE_WORD = "[^\\x20\\x09-\\x0D]*[0-9][^\\x20\\x09-\\x0D]*"
 # Lines of so many words are also compared by their halves when documents are told apart.
 MIN_HALVED_WORDS = 6
 # Equal parts of a long line, any one of which may vary.
-OPEN_PARTS = 5
+OPEN_PARTS = 4
 
 
 def template_words(line: Column) -> Column:
@@ -34,7 +34,7 @@ def line_templates(line: Column, min_words: int, min_general_words: int, halves:
     """Hashes of the templates a line belongs to; none for a line of fewer than ``min_words`` words.
 
     The first is the whole line's. A line of ``min_general_words`` words also has
-    one for each fifth of it left open. Words are told apart by single spaces here:
+    one for each quarter of it left open. Words are told apart by single spaces here:
     equal lines are split alike. With ``halves``, both plain halves of a shorter
     line of ``MIN_HALVED_WORDS`` words are added. One of the templates then
     outlives any single changed word.
@@ -49,7 +49,8 @@ def line_templates(line: Column, min_words: int, min_general_words: int, halves:
             return (count * i / OPEN_PARTS).cast("int")
 
         parts = F.transform(places, lambda i: F.xxhash64(F.slice(w, edge(i) + 1, edge(i + 1) - edge(i))))
-        general = F.transform(F.array(parts), lambda p: F.transform(places, lambda i: F.xxhash64(
+        # The whole line is hashed from its parts too, with none of them open.
+        general = F.transform(F.array(parts), lambda p: F.transform(F.array(F.lit(-1), *map(F.lit, range(OPEN_PARTS))), lambda i: F.xxhash64(
             count, i, F.transform(p, lambda part, j: F.when(i != j, part)))))[0]
         found = F.when(count < min_words, F.array().cast("array<bigint>"))
         if halves:
@@ -57,7 +58,7 @@ def line_templates(line: Column, min_words: int, min_general_words: int, halves:
             both = F.array(whole, F.xxhash64(count, F.lit(-2), F.slice(w, F.lit(1), half)),
                            F.xxhash64(count, F.lit(-3), F.slice(w, half + 1, count)))
             found = found.when(count.between(MIN_HALVED_WORDS, min_general_words - 1), both)
-        return found.when(count < min_general_words, F.array(whole)).otherwise(F.concat(F.array(whole), general))
+        return found.when(count < min_general_words, F.array(whole)).otherwise(general)
 
     # The one-element array names the words once, so they are split once per line.
     return F.transform(F.array(template_words(line)), leaves)[0]
