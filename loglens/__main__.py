@@ -14,7 +14,7 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ["logs", "responses", "queries", "streams", "activity", "ci", "live"]
+PLAN_MODULES = ["logs", "responses", "queries", "streams", "activity", "ci", "live", "recorded", "reports"]
 
 
 def jobs() -> dict:

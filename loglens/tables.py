@@ -22,6 +22,12 @@ EVENTS_SCHEMA = T.StructType([
     T.StructField("props", T.StringType()),
 ])
 
+HTTP_TRIGGERS_SCHEMA = T.StructType([
+    T.StructField("source_id", T.LongType()),
+    T.StructField("trigger_no", T.LongType()),
+    T.StructField("clock_ns", T.LongType()),
+])
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
