@@ -43,11 +43,11 @@ def time_range(entries: DataFrame, start_ns: int, end_ns: int, column: str = "ts
 def oldest_first(entries: DataFrame) -> DataFrame:
     """Entries with ``pos``, their 1-based place by (ts, value, stream_id, received_ns).
 
-    Values sort by code point with nulls first. Rows are range-partitioned
-    once and written with their partition's number; the counts that place each
-    partition and the numbering both read that copy, so they always agree. No
-    single task holds or numbers all rows. Rows equal in all four columns take
-    consecutive places in either order.
+    Values sort by code point with nulls first. Rows are shuffled once, into
+    ranges that are sorted, and written with their place in the range. What each
+    range adds to these places comes from one count per range, so no single task
+    holds or numbers all rows. Rows equal in all four columns take consecutive
+    places in either order.
     """
     order = [F.col("ts").asc(), F.col("value").asc_nulls_first(),
              F.col("stream_id").asc(), F.col("received_ns").asc()]
@@ -55,16 +55,17 @@ def oldest_first(entries: DataFrame) -> DataFrame:
     spark = entries.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, "oldest_first")
-    (entries.select(*cols).repartitionByRange(parts, *order)
-     .withColumn("_pid", F.spark_partition_id()).write.parquet(path))
-    ranged = spark.read.schema(entries.select(*cols).withColumn("_pid", F.lit(0)).schema).parquet(path)
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-               .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    # The id holds the partition's number above its low 33 bits and the row's place below.
+    placed = (entries.select(*cols).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id()))
+    placed.write.parquet(path)
+    ranged = (spark.read.schema(placed.schema).parquet(path)
+              .select(*cols, F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_place")))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).alias("_first")))
     # One row per shuffle partition: a bound the session sets.
-    numbered = local.join(F.broadcast(offsets), "_pid")
-    return numbered.select((F.col("_off") + F.col("_local")).alias("pos"), *cols)
+    return ranged.join(F.broadcast(offsets), "_range").select((F.col("_first") + F.col("_place")).alias("pos"), *cols)
 
 
 def line_contains(entries: DataFrame, substring: str) -> DataFrame:
@@ -75,4 +76,3 @@ def line_contains(entries: DataFrame, substring: str) -> DataFrame:
 def line_matches(entries: DataFrame, pattern: str) -> DataFrame:
     """Entries whose value holds a match of the Java regex ``pattern``; null never."""
     return entries.where(F.coalesce(F.col("value").rlike(pattern), F.lit(False)))
-

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.times import NS_PER_DAY, bucket_index
-from .templates import fill_slots, learn_templates, masked_words
+from .templates import fill_slots, learn_slots, masked_words
 
 
 def last_good_runs(runs: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def new_templates(runs: DataFrame, lines: DataFrame) -> DataFrame:
     and first_ts. Templates are learnt over all of ``lines``; without a baseline
     all templates of the run are new.
     """
-    _, slots = learn_templates(lines)
+    slots = learn_slots(lines)
     pairs = last_good_runs(runs).checkpoint()
     wanted = pairs.select("run_id").union(pairs.select("baseline_run_id")).distinct()
     shapes = (lines.where(F.col("value").isNotNull()).join(wanted, "run_id", "left_semi")

@@ -63,23 +63,38 @@ def sessions(entries: DataFrame, gap_ns: int, key: str = "stream_id", bucket_ns:
             .agg(F.max("ts").alias("session_end"), F.sum("_n").cast("bigint").alias("lines")))
 
 
+def newest_before(arrivals: DataFrame, key: str = "stream_id", bucket_ns: int = BUCKET_NS) -> DataFrame:
+    """key, received_ns, newest, seen: the largest ts of the key's rows received then, and strictly earlier."""
+    per_arrival = arrivals.groupBy(key, "received_ns").agg(F.max("ts").alias("newest"))
+    per_arrival = per_arrival.withColumn("_b", bucket_index("received_ns", bucket_ns))
+    before = Window.partitionBy(key, "_b").orderBy("received_ns").rowsBetween(Window.unboundedPreceding, -1)
+    per_arrival = per_arrival.withColumn("_seen_in", F.max("newest").over(before))
+    buckets = per_arrival.groupBy(key, "_b").agg(F.max("newest").alias("_bmx"))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_carry", F.max("_bmx").over(earlier)).select(key, "_b", "_carry")
+    return (per_arrival.join(buckets, [key, "_b"])
+            .select(key, "received_ns", "newest", F.greatest("_seen_in", "_carry").alias("seen")))
+
+
 def out_of_order(entries: DataFrame, key: str = "stream_id", bucket_ns: int = BUCKET_NS) -> DataFrame:
     """Entries that arrived after a newer entry of the same stream had arrived.
 
     behind_ns = (largest ts among the stream's rows received strictly earlier) - ts.
     """
-    per_arrival = entries.groupBy(key, "received_ns").agg(F.max("ts").alias("_mx"))
-    per_arrival = per_arrival.withColumn("_b", bucket_index("received_ns", bucket_ns))
-    before = Window.partitionBy(key, "_b").orderBy("received_ns").rowsBetween(Window.unboundedPreceding, -1)
-    per_arrival = per_arrival.withColumn("_seen_in", F.max("_mx").over(before))
-    buckets = per_arrival.groupBy(key, "_b").agg(F.max("_mx").alias("_bmx"))
-    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_carry", F.max("_bmx").over(earlier)).select(key, "_b", "_carry")
-    seen = (per_arrival.join(buckets, [key, "_b"])
-            .select(key, "received_ns", F.greatest("_seen_in", "_carry").alias("_seen")))
-    return (entries.join(seen, [key, "received_ns"])
-            .where(F.col("_seen") > F.col("ts"))
-            .select(key, "ts", "value", "received_ns", (F.col("_seen") - F.col("ts")).alias("behind_ns")))
+    return (entries.join(newest_before(entries, key, bucket_ns), [key, "received_ns"])
+            .where(F.col("seen") > F.col("ts"))
+            .select(key, "ts", "value", "received_ns", (F.col("seen") - F.col("ts")).alias("behind_ns")))
+
+
+def numbered(entries: DataFrame, position: str = "position", key: str = "stream_id", bucket_ns: int = BUCKET_NS) -> DataFrame:
+    """Add each entry's place among its key's, from 1, by ts and then value (nulls first)."""
+    rows = entries.withColumn("_b", bucket_index("ts", bucket_ns))
+    inside = Window.partitionBy(key, "_b").orderBy("ts", F.col("value").asc_nulls_first())
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(key, "_b").agg(F.count("*").alias("_n"))
+    sizes = sizes.select(key, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (rows.withColumn(position, F.row_number().over(inside)).join(sizes, [key, "_b"])
+            .withColumn(position, F.col(position) + F.col("_before")).drop("_b", "_before"))
 
 
 def volume_anomalies(entries: DataFrame, window_ns: int, history: int, z_min: float,
@@ -99,8 +114,9 @@ def volume_anomalies(entries: DataFrame, window_ns: int, history: int, z_min: fl
              .withColumn("_first", F.min("k").over(first))
              .where(F.col("k") - F.col("_first") >= history))
     mean = F.col("_s") / F.lit(float(history))
-    var = F.col("_q") / F.lit(float(history)) - mean * mean
-    stats = stats.withColumn("mean", mean).withColumn("std", F.sqrt(F.greatest(var, F.lit(0.0))))
+    # Whole numbers, so that equal counts have a deviation of exactly zero.
+    spread = F.lit(history) * F.col("_q").cast("decimal(28,0)") - F.col("_s").cast("decimal(19,0)") * F.col("_s").cast("decimal(19,0)")
+    stats = stats.withColumn("mean", mean).withColumn("std", F.sqrt(spread.cast("double")) / F.lit(float(history)))
     stats = stats.where(F.col("std") > 0).withColumn("z", (F.col("lines") - F.col("mean")) / F.col("std"))
     return stats.where(F.col("z") > F.lit(z_min)).select(
         key, F.timestamp_micros(F.col("k") * F.lit(window_ns // 1000)).alias("window_start"),

@@ -36,7 +36,7 @@ def assign_roots(counts: DataFrame, settings: DataFrame) -> DataFrame:
     """Attach each (query_id, ts, n) count to the fixed-width slice holding its ts."""
     width = F.coalesce(F.col("slice_ns"), F.col("end_ns") - F.col("start_ns") + 1)
     s = settings.select("query_id", "start_ns", "end_ns", width.alias("w"))
-    joined = counts.join(F.broadcast(s), "query_id")
+    joined = counts.join(s, "query_id")
     k = F.call_function("div", F.col("ts") - F.col("start_ns"), F.col("w"))
     a = F.col("start_ns") + k * F.col("w")
     return joined.select("query_id", "ts", "n", a.alias("a"),

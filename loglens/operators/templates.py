@@ -1,8 +1,8 @@
 """Log template mining: constant words with variable slots, refined over passes.
 
 1. Words holding a digit (numbers, ids, addresses, times) become ``<*>``;
-   identical masked lines are counted once per stream, which shrinks the
-   input to the distinct line shapes.
+   identical masked lines count once, in however many streams they stand,
+   which shrinks the input to the distinct line shapes.
 2. Lines are clustered by (word count, first word). In each cluster a
    position whose words vary a lot (more than ``max_distinct`` values, and
    more than ``min_share`` of the cluster's distinct shapes) becomes a slot.
@@ -29,7 +29,7 @@ def masked_words(value) -> "F.Column":
 
 
 def _slots(shapes: DataFrame, cluster: str, max_distinct: int, min_share: float) -> DataFrame:
-    """cluster, slots (array of positions that vary) from weighted distinct shapes."""
+    """cluster, slots (array of positions that vary) from distinct shapes."""
     sizes = shapes.groupBy(cluster).agg(F.count(F.lit(1)).alias("_shapes"))
     per_pos = (shapes.select(cluster, F.posexplode("words").alias("pos", "w")).distinct()
                .groupBy(cluster, "pos").agg(F.count(F.lit(1)).alias("_d")))
@@ -56,33 +56,33 @@ def fill_slots(shapes: DataFrame, slots: list[DataFrame]) -> DataFrame:
     return shapes
 
 
-def learn_templates(entries: DataFrame, passes: int = 3, max_distinct: int = 8,
-                    min_share: float = 0.05) -> tuple[DataFrame, list[DataFrame]]:
-    """(stream_id, words, n) of every template, and the slots each pass found.
+def learn_slots(entries: DataFrame, passes: int = 3, max_distinct: int = 8, min_share: float = 0.05) -> list[DataFrame]:
+    """The slots that each pass finds over the distinct line shapes of all entries.
 
     Clusters are keyed by 64-bit hashes (of the word count and first word,
     later of the whole template), so a long line does not copy its text onto
     every one of its word positions.
     """
-    shapes = (entries.where(F.col("value").isNotNull())
-              .select("stream_id", masked_words(F.col("value")).alias("words"))
-              .where(F.size("words") > 0)
-              .groupBy("stream_id", "words").agg(F.count(F.lit(1)).alias("n"))).checkpoint()
+    shapes = _worded(entries).select("words").distinct().checkpoint()
     slots: list[DataFrame] = []
     for i in range(passes):
         # Each pass reads its input twice (slots and lines); the checkpoints keep
         # the plan from doubling with every pass.
-        clustered = shapes.withColumn("_c", _cluster(i == 0))
-        slots.append(_slots(clustered, "_c", max_distinct, min_share).checkpoint())
-        filled = _fill(shapes, slots[-1], first=i == 0)
-        shapes = filled.groupBy("stream_id", "words").agg(F.sum("n").alias("n")).checkpoint()
-    return shapes, slots
+        slots.append(_slots(shapes.withColumn("_c", _cluster(i == 0)), "_c", max_distinct, min_share).checkpoint())
+        shapes = _fill(shapes, slots[-1], first=i == 0).distinct().checkpoint()
+    return slots
+
+
+def _worded(entries: DataFrame) -> DataFrame:
+    return (entries.where(F.col("value").isNotNull()).withColumn("words", masked_words(F.col("value")))
+            .where(F.size("words") > 0))
 
 
 def mine_templates(entries: DataFrame, passes: int = 3, max_distinct: int = 8,
                    min_share: float = 0.05) -> DataFrame:
     """template_id, template, stream_id, lines for every entry with words."""
-    shapes, _ = learn_templates(entries, passes, max_distinct, min_share)
+    slots = learn_slots(entries, passes, max_distinct, min_share)
+    shapes = _worded(entries).groupBy("stream_id", "words").agg(F.count(F.lit(1)).alias("n"))
     template = F.concat_ws(" ", "words")
-    return shapes.select(F.xxhash64(template).alias("template_id"), template.alias("template"), "stream_id",
-                         F.col("n").cast("bigint").alias("lines"))
+    return (fill_slots(shapes, slots).groupBy("stream_id", template.alias("template")).agg(F.sum("n").alias("lines"))
+            .select(F.xxhash64("template").alias("template_id"), "template", "stream_id", "lines"))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import scratch_path
 from ..streaming import jobs
+from ..streaming.ordered import order_in_time
+from ..tables import LOG_LINES_SCHEMA, stream_table
 from . import _sql
 from .logs import DEFAULT_START_NS
 from .queries import _PARSED
@@ -39,6 +42,16 @@ def error_counts_windowed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_error_counts(spark, folder)
 
 
+def time_ordered_stream(spark: SparkSession, folder: str, state: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Entries of every stream in time order, those more than ten minutes late set aside.
+
+    A run on the same ``state`` folder goes on with the entries that have arrived since.
+    """
+    lines = stream_table(spark, folder, "log_lines", LOG_LINES_SCHEMA, max_files_per_trigger)
+    return order_in_time(spark, lines, state or scratch_path(spark, "time_ordered_stream"))
+
+
 STREAM_LOGS_SQL = f"""
 WITH {_PARSED.strip()}
 SELECT m.query_id, l.ts, l.value
@@ -72,3 +85,14 @@ FROM e
 WHERE (minute + 1) * 60000 <= (SELECT max(ts) // 1000000 - 600000 FROM e)
 GROUP BY host, minute
 """
+
+TIME_ORDERED_STREAM_SQL = """
+WITH judged AS (
+  SELECT stream_id, ts, value, coalesce(ts < max(ts) OVER (
+           PARTITION BY stream_id ORDER BY received_ns RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         - 600000000000, false) AS late
+  FROM log_lines)
+SELECT stream_id, CASE WHEN NOT late THEN row_number() OVER (
+         PARTITION BY stream_id, late ORDER BY ts, value NULLS FIRST) END AS position, ts, value, late
+FROM judged
+"""

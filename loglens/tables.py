@@ -51,12 +51,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     A table stored as a single file is read through its folder with a glob
     filter, since the file stream source only watches folders.
     """
-    import os
-
     path = table_path(folder, name)
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isFile():
+        return reader.option("pathGlobFilter", stored.getName()).load(str(stored.getParent()))
     return reader.load(path)

@@ -144,10 +144,21 @@ def test_new_templates_of_failed_runs(spark):
 
 
 def test_templates_of_lines_are_the_mined_ones(spark, odd):
-    from loglens.operators.templates import fill_slots, learn_templates, masked_words
+    from loglens.operators.templates import fill_slots, learn_slots, masked_words, mine_templates
 
     lines = spark.read.parquet(f"{odd}/log_lines.parquet")
-    mined, slots = learn_templates(lines)
     words = lines.select("stream_id", masked_words(F.col("value")).alias("words")).where(F.size("words") > 0)
-    again = fill_slots(words, slots).groupBy("stream_id", "words").count()
+    again = (fill_slots(words, learn_slots(lines)).groupBy("stream_id", F.concat_ws(" ", "words").alias("template"))
+             .agg(F.count("*").alias("lines")))
+    mined = mine_templates(lines).select("stream_id", "template", "lines")
     assert again.exceptAll(mined).isEmpty() and mined.exceptAll(again).isEmpty()
+
+
+def test_templates_do_not_depend_on_the_number_of_streams(spark):
+    from loglens.operators.templates import mine_templates
+
+    # Made-up lines of thirty users, in one stream and in fifty.
+    users = [f"session of {a}{b} opened" for a in "abcde" for b in "uvwxyz"]
+    for streams in (1, 50):
+        lines = spark.createDataFrame([(i, u) for i in range(streams) for u in users], "stream_id bigint, value string")
+        assert {r["template"] for r in mine_templates(lines).collect()} == {"session of <*> opened"}
