@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.times import ns_to_date
 from .words import words
 
+# Words a sketch tracks; its table then has 65,536 places.
+TRACKED_WORDS = 49_152
+
 
 def quantiles(df: DataFrame, key: str, value: str, qs: list[float], accuracy: int = 10_000) -> DataFrame:
     """key, rows and one column per quantile (``p50`` for 0.5), from mergeable sketches.
@@ -23,6 +27,29 @@ def quantiles(df: DataFrame, key: str, value: str, qs: list[float], accuracy: in
     return out.select(key, "rows", *[F.col("_q")[i].alias(f"p{int(round(q * 100))}") for i, q in enumerate(qs)])
 
 
+def discrete_percentiles(counts: DataFrame, group: list[str], value: str, n: str, percents: list[int],
+                         bucket: Column) -> DataFrame:
+    """``group`` and ``p<percent>``: the smallest value that so many percent of the rows don't exceed.
+
+    ``counts`` holds each value of a group with its number of rows ``n``. ``bucket``
+    rounds values down to whole numbers. The bucket that holds a percentile is
+    found from one row per bucket, and only its values are put in order, so no task
+    orders all values of a group.
+    """
+    buckets = counts.groupBy(*group, bucket.alias("_bucket")).agg(F.sum(n).alias("_n"))
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = F.explode(F.array(*[F.struct(F.lit(p).alias("percent"), F.ceil(F.col("_total") * p / 100).alias("rank")) for p in percents]))
+    wanted = (buckets.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).withColumn("_total", F.sum("_n").over(whole))
+              .select(*group, "_bucket", "_n", "_before", ranks.alias("_wanted"))
+              .where((F.col("_wanted.rank") > F.col("_before")) & (F.col("_wanted.rank") <= F.col("_before") + F.col("_n")))
+              .select(*group, "_bucket", "_before", "_wanted.*"))
+    upto = Window.partitionBy(*group, "percent").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    reached = (counts.withColumn("_bucket", bucket).join(wanted, [*group, "_bucket"])
+               .withColumn("_upto", F.col("_before") + F.sum(n).over(upto)).where("_upto >= rank"))
+    return reached.groupBy(*group).agg(*[F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents])
+
+
 def distinct_words(entries: DataFrame, by: tuple[str, ...], rsd: float | None = None) -> DataFrame:
     """Distinct words per group.
 
@@ -54,6 +81,32 @@ def frequent_words(entries: DataFrame, key: str, share: float) -> DataFrame:
             .select(key, "value", "count"))
 
 
+def daily_word_summaries(entries: DataFrame) -> DataFrame:
+    """day, tokens and ``words``, a sketch of the day's frequent words, from entries with ts and value.
+
+    A sketch tracks ``TRACKED_WORDS`` words however many there are, and merges with others.
+    """
+    return (words(entries.select(ns_to_date("ts").alias("day"), "value"), keep=("day",)).groupBy("day")
+            .agg(F.count("*").alias("tokens"), F.expr(f"approx_top_k_accumulate(value, {TRACKED_WORDS})").alias("words")))
+
+
+def trailing_frequent_words(summaries: DataFrame, days: int = 7, share: float = 0.001) -> DataFrame:
+    """day, value, count, tokens: words with at least ``share`` of the tokens up to each day.
+
+    Every day that has a summary looks back over ``days`` days, itself included. A
+    count is never below the exact one, and above it by at most 3.5 / 65,536 of the
+    tokens: that is what a sketch of this size may have mixed up.
+    """
+    later = summaries.select(F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "tokens", "words")
+    merged = (later.join(summaries.select("day"), "day", "left_semi").groupBy("day")
+              .agg(F.sum("tokens").alias("tokens"), F.expr("approx_top_k_combine(words)").alias("words")))
+    # No more words than this can hold such a share, overestimated ones included.
+    most = int(1.1 / share) + 1
+    return (merged.select("day", "tokens", F.explode(F.expr(f"approx_top_k_estimate(words, {most})")).alias("found"))
+            .where(F.col("found.count") >= F.lit(share) * F.col("tokens"))
+            .select("day", F.col("found.item").alias("value"), F.col("found.count").alias("count"), "tokens"))
+
+
 def sample_per_key(df: DataFrame, key: str, k: int, seed: int | None = None) -> DataFrame:
     """Exactly min(k, n) rows per key, uniformly without replacement.
 

@@ -9,6 +9,7 @@ from ..functions.text import contains_error
 from ..functions.times import NS_PER_DAY, NS_PER_MINUTE, bucket_index, floor_ns, ns_to_date
 from ..operators import parsing, sequences, sketches
 from ..operators.labels import label_value
+from ..session import scratch_path
 from ..tables import read_table
 from . import _sql
 
@@ -93,6 +94,17 @@ def heavy_hitter_words_per_stream(spark: SparkSession, folder: str) -> DataFrame
     return sketches.frequent_words(_lines(spark, folder).select("stream_id", "value"), "stream_id", 0.01)
 
 
+def frequent_words_trailing_week(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """Words with at least a thousandth of the tokens of the last seven days, for every day.
+
+    One summary per day is written to ``summaries``, by default a fresh folder; weeks are merged from them.
+    """
+    path = summaries or scratch_path(spark, "daily_word_summaries")
+    daily = sketches.daily_word_summaries(_lines(spark, folder))
+    daily.write.mode("overwrite").parquet(path)
+    return sketches.trailing_frequent_words(spark.read.schema(daily.schema).parquet(path))
+
+
 def sample_lines_per_stream(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """A uniform random sample of up to ``k`` entries per stream."""
     return sketches.sample_per_key(_lines(spark, folder), "stream_id", k)
@@ -204,3 +216,13 @@ FROM (SELECT s.labels['hostname'] AS host, {_sql.ns_day('l.ts')} AS day, unnest(
       FROM log_lines l LEFT JOIN log_streams s ON l.stream_id = s.stream_id)
 GROUP BY 1, 2
 """
+
+# Exact counts; the job's may be up to a ten-thousandth of the tokens higher.
+FREQUENT_WORDS_TRAILING_WEEK_SQL = f"""
+WITH t AS (SELECT {_sql.ns_day('ts')} AS day, unnest({_sql.tokens()}) AS value FROM log_lines),
+c AS (SELECT day, value, count(*) AS n FROM t GROUP BY 1, 2),
+d AS (SELECT day, sum(n) AS n FROM c GROUP BY 1),
+w AS (SELECT d.day, sum(e.n)::BIGINT AS tokens FROM d JOIN d e ON e.day BETWEEN d.day - 6 AND d.day GROUP BY 1)
+SELECT w.day, c.value, sum(c.n)::BIGINT AS count, w.tokens
+FROM w JOIN c ON c.day BETWEEN w.day - 6 AND w.day GROUP BY 1, 2, 4
+"""

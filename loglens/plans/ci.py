@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import contains_error
-from ..functions.times import ns_to_date
+from ..functions.times import NS_PER_SECOND, bucket_index, ns_to_date
 from ..operators import classify, regressions, similarity, words
+from ..operators.sketches import discrete_percentiles
 from ..tables import read_table
 from . import _sql
 
@@ -91,12 +92,10 @@ def run_terms_tfidf(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def run_duration_percentiles_by_job(spark: SparkSession, folder: str) -> DataFrame:
     """Median and 90th percentile duration of finished runs per job (exact, discrete)."""
-    runs = _runs(spark, folder).where(F.col("finished_ns").isNotNull()) \
-        .select("job_name", (F.col("finished_ns") - F.col("started_ns")).alias("d"))
-    return runs.groupBy("job_name").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY d)").cast("bigint").alias("p50"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY d)").cast("bigint").alias("p90"))
+    runs = (_runs(spark, folder).where(F.col("finished_ns").isNotNull())
+            .groupBy("job_name", (F.col("finished_ns") - F.col("started_ns")).alias("d")).agg(F.count("*").alias("n")))
+    found = discrete_percentiles(runs, ["job_name"], "d", "n", [50, 90], bucket_index("d", NS_PER_SECOND))
+    return runs.groupBy("job_name").agg(F.sum("n").alias("runs")).join(found, "job_name")
 
 
 def run_lines_with_outcome(spark: SparkSession, folder: str) -> DataFrame:

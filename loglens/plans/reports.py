@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import ns_to_date
+from ..functions.times import NS_PER_DAY, bucket_index, ns_to_date
+from ..operators.sketches import discrete_percentiles
+from ..operators.templates import fill_slots, learn_slots, masked_words
 from ..tables import read_table
+from .ci import first_error_line_per_run
 
 # client - - "method path HTTP/version" status bytes seconds
 ACCESS_LINE = (r'^[^ "]+ - - "([^ "]+) ([^ "]+) HTTP/[^ "]+" ([0-9]{3}) ([0-9]{1,12}) ([0-9]{1,9}\.[0-9]{1,9})\z')
@@ -17,8 +20,8 @@ def access_log_report_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, errors, bytes and 95th percentile response time per day, method and endpoint.
 
     Path parts of digits only become ``:id``. Requests are first counted per
-    response time, so the exact percentile is read off those counts and a busy
-    endpoint never gathers its requests in one task.
+    response time. The exact percentile is looked up in two steps, by millisecond
+    and then within one, so no task puts a busy endpoint's requests in order.
     """
     lines = read_table(spark, folder, "log_lines").select("ts", "value").where(F.col("value").rlike(ACCESS_LINE))
     part = lambda i: F.regexp_extract("value", ACCESS_LINE, i)
@@ -30,12 +33,10 @@ def access_log_report_daily(spark: SparkSession, folder: str) -> DataFrame:
     by_time = requests.groupBy(*group, "seconds").agg(
         F.count("*").alias("requests"), F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
         F.count_if(F.col("status").between(500, 599)).alias("server_errors"), F.sum("bytes").alias("bytes"))
-    whole = Window.partitionBy(*group)
-    upto = whole.orderBy("seconds").rowsBetween(Window.unboundedPreceding, 0)
-    covered = 100 * F.sum("requests").over(upto) >= 95 * F.sum("requests").over(whole)
-    return (by_time.withColumn("_p95", F.when(covered, F.col("seconds"))).groupBy(*group)
-            .agg(*[F.sum(c).alias(c) for c in ("requests", "client_errors", "server_errors", "bytes")],
-                 F.min("_p95").alias("p95_seconds")))
+    by_time = by_time.checkpoint()
+    sums = by_time.groupBy(*group).agg(*[F.sum(c).alias(c) for c in ("requests", "client_errors", "server_errors", "bytes")])
+    p95 = discrete_percentiles(by_time, group, "seconds", "requests", [95], F.floor(F.col("seconds") * 1000))
+    return sums.join(p95, group).withColumnRenamed("p95", "p95_seconds")
 
 
 ACCESS_LOG_REPORT_DAILY_SQL = r"""
@@ -96,3 +97,66 @@ SELECT test, branch, count(*) FILTER (WHERE NOT failed) AS passed_runs, count(*)
        arg_max(run_id, (started_ns, run_id)) FILTER (WHERE failed) AS last_failed_run
 FROM o GROUP BY 1, 2 HAVING bool_or(failed) AND bool_or(NOT failed)
 """
+
+
+def branch_breakages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each CI job broke on a branch, with which commit, for how long, and which run showed it fixed.
+
+    A breakage is a series of failed runs with no successful one between them, in
+    order of start, then id. Failures belong together if the same success follows
+    them. It is looked for within a day first and then among the first successes of
+    later days, so a busy branch is spread over many tasks.
+    """
+    place = F.struct("started_ns", "run_id")
+    branch = ["job_name", "branch"]
+    runs = (read_table(spark, folder, "ci_runs").where(F.col("outcome").isin("success", "failure"))
+            .select(*branch, "started_ns", "run_id", "commit_sha", bucket_index("started_ns", NS_PER_DAY).alias("day"),
+                    F.when(F.col("outcome") == "success", place).alias("good")))
+    same_day = F.min("good").over(Window.partitionBy(*branch, "day").orderBy(F.desc("started_ns"), F.desc("run_id")))
+    later = Window.partitionBy(*branch).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (runs.groupBy(*branch, "day").agg(F.min("good").alias("first"))
+            .select(F.col("job_name").alias("_job"), F.col("branch").alias("_branch"), F.col("day").alias("_day"),
+                    F.min("first").over(later).alias("later")))
+    failed = (runs.withColumn("same_day", same_day).where(F.col("good").isNull())
+              .join(days, F.col("job_name").eqNullSafe(F.col("_job")) & F.col("branch").eqNullSafe(F.col("_branch"))
+                    & (F.col("day") == F.col("_day")))
+              .withColumn("fixed", F.coalesce("same_day", "later")))
+    return (failed.groupBy(*branch, "fixed").agg(F.min(F.struct("started_ns", "run_id", "commit_sha")).alias("first"), F.count("*").alias("failed_runs"))
+            .select(*branch, F.col("first.run_id").alias("first_failed_run"), F.col("first.commit_sha").alias("first_failed_commit"),
+                    F.col("first.started_ns").alias("broken_since"), "failed_runs", F.col("fixed.run_id").alias("fixed_by_run"),
+                    (F.col("fixed.started_ns") - F.col("first.started_ns")).alias("broken_ns")))
+
+
+BRANCH_BREAKAGES_SQL = """
+WITH r AS (
+  SELECT *, count(*) FILTER (WHERE outcome = 'success') OVER (
+           PARTITION BY job_name, branch ORDER BY started_ns, run_id ROWS UNBOUNDED PRECEDING) AS fixes
+  FROM ci_runs WHERE outcome IN ('success', 'failure')
+), b AS (
+  SELECT job_name, branch, fixes, arg_min(run_id, (started_ns, run_id)) AS first_failed_run,
+         arg_min(commit_sha, (started_ns, run_id)) AS first_failed_commit, min(started_ns) AS broken_since, count(*) AS failed_runs
+  FROM r WHERE outcome = 'failure' GROUP BY 1, 2, 3
+)
+SELECT b.job_name, b.branch, first_failed_run, first_failed_commit, broken_since, failed_runs,
+       r.run_id AS fixed_by_run, r.started_ns - broken_since AS broken_ns
+FROM b LEFT JOIN r ON r.outcome = 'success' AND r.job_name = b.job_name AND r.branch IS NOT DISTINCT FROM b.branch
+                  AND r.fixes = b.fixes + 1
+"""
+
+
+def ci_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Which kinds of first error line stand behind the failed runs, how many runs each breaks, and since when.
+
+    A kind is the template of the line, mined over all log lines; runs without an error line have none.
+    """
+    slots = learn_slots(read_table(spark, folder, "log_lines"))
+    lines = first_error_line_per_run(spark, folder).where("outcome = 'failure'").select("run_id", masked_words(F.col("value")).alias("words"))
+    reasons = fill_slots(lines, slots).select("run_id", F.concat_ws(" ", "words").alias("reason")).distinct()
+    failed = read_table(spark, folder, "ci_runs").where("outcome = 'failure'").join(reasons, "run_id", "left")
+    groups = failed.groupBy("reason").agg(
+        F.count("*").alias("failed_runs"), F.count_distinct("job_name").alias("jobs"), F.count_distinct("branch").alias("branches"),
+        F.min("started_ns").alias("first_failed_ns"), F.max("started_ns").alias("last_failed_ns"),
+        F.max(F.struct("started_ns", "run_id"))["run_id"].alias("last_run_id")).checkpoint()
+    total = groups.agg(F.sum("failed_runs").alias("total"))
+    return groups.crossJoin(total).select("reason", "failed_runs", (F.col("failed_runs") / F.col("total")).alias("share"), "jobs", "branches",
+                                          "first_failed_ns", "last_failed_ns", "last_run_id")

@@ -134,3 +134,16 @@ def test_update_mode_on_rocksdb_reaches_the_same_totals(spark, odd):
         return {r["value"]: r["count"] for r in df.collect()}
 
     assert totals("update", "rocksdb") == totals("complete", None)
+
+
+def test_totals_after_each_batch_come_from_the_state(spark, tmp_path):
+    from loglens.streaming.wordcount import run_running_word_count, totals_after_batch
+
+    texts = ["a b", "a", "c a"]
+    for i, text in enumerate(texts):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("value string").option("maxFilesPerTrigger", "1").parquet(str(tmp_path / "in"))
+    checkpoint = str(tmp_path / "checkpoint")
+    run_running_word_count(spark, stream, "totals", checkpoint=checkpoint, out=str(tmp_path / "out"), output_mode="update")
+    tables = [{r["value"]: r["count"] for r in totals_after_batch(spark, checkpoint, i).collect()} for i in (0, 1, 2, None)]
+    assert tables == [{"a": 1, "b": 1}, {"a": 2, "b": 1}, {"a": 3, "b": 1, "c": 1}, {"a": 3, "b": 1, "c": 1}]
