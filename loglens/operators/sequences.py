@@ -63,17 +63,19 @@ def sessions(entries: DataFrame, gap_ns: int, key: str = "stream_id", bucket_ns:
             .agg(F.max("ts").alias("session_end"), F.sum("_n").cast("bigint").alias("lines")))
 
 
+def max_before(rows: DataFrame, key: str, at: str, value: str, into: str, bucket_ns: int = BUCKET_NS) -> DataFrame:
+    """Add the largest ``value`` among the key's rows with a smaller ``at``; (key, at) must be unique."""
+    rows = rows.withColumn("_b", bucket_index(at, bucket_ns))
+    before = Window.partitionBy(key, "_b").orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = rows.groupBy(key, "_b").agg(F.max(value).alias("_max")).select(key, "_b", F.max("_max").over(earlier).alias("_carry"))
+    return (rows.withColumn(into, F.max(value).over(before)).join(buckets, [key, "_b"])
+            .withColumn(into, F.greatest(into, "_carry")).drop("_b", "_carry"))
+
+
 def newest_before(arrivals: DataFrame, key: str = "stream_id", bucket_ns: int = BUCKET_NS) -> DataFrame:
     """key, received_ns, newest, seen: the largest ts of the key's rows received then, and strictly earlier."""
-    per_arrival = arrivals.groupBy(key, "received_ns").agg(F.max("ts").alias("newest"))
-    per_arrival = per_arrival.withColumn("_b", bucket_index("received_ns", bucket_ns))
-    before = Window.partitionBy(key, "_b").orderBy("received_ns").rowsBetween(Window.unboundedPreceding, -1)
-    per_arrival = per_arrival.withColumn("_seen_in", F.max("newest").over(before))
-    buckets = per_arrival.groupBy(key, "_b").agg(F.max("newest").alias("_bmx"))
-    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_carry", F.max("_bmx").over(earlier)).select(key, "_b", "_carry")
-    return (per_arrival.join(buckets, [key, "_b"])
-            .select(key, "received_ns", "newest", F.greatest("_seen_in", "_carry").alias("seen")))
+    return max_before(arrivals.groupBy(key, "received_ns").agg(F.max("ts").alias("newest")), key, "received_ns", "newest", "seen", bucket_ns)
 
 
 def out_of_order(entries: DataFrame, key: str = "stream_id", bucket_ns: int = BUCKET_NS) -> DataFrame:

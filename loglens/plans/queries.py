@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions.times import NS_PER_DAY, floor_ns, ns_to_date
 from ..operators import words
-from ..operators.queries import (batch_queries,   matched_entries, parse_selectors, parse_settings,
+from ..operators.queries import (batch_queries, matched_entries, parse_selectors, parse_settings,
                                  validate_settings)
+from ..operators.search import build_index, search
 from ..operators.slicing import plan_slices
+from ..session import scratch_path
 from ..tables import read_table
 from . import _sql
 
@@ -59,6 +61,16 @@ def sliced_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     return plan_slices(counts, settings.select("query_id", "start_ns", "end_ns", "slice_ns", "max_entries"))
 
 
+def search_stored_queries(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """Every stored query answered in full, regular expressions and line filters included.
+
+    The lines are indexed below ``index``, by default a fresh folder; parts that can't match are not read.
+    """
+    index = index or scratch_path(spark, "search_index")
+    build_index(read_table(spark, folder, "log_lines"), index)
+    return search(spark, read_table(spark, folder, "log_queries"), read_table(spark, folder, "log_streams"), index)
+
+
 # Reference SQL. Selectors are matched by extracting the pairs with the same
 # pattern and checking each against the stream's label map.
 _NAME = "[A-Za-z_][A-Za-z0-9_]*"
@@ -125,3 +137,31 @@ SELECT m.query_id, {_sql.ns_day('l.ts')} AS day, count(*) AS entries
 FROM matches m JOIN log_lines l ON l.stream_id = m.stream_id
 GROUP BY 1, 2
 """
+
+SEARCH_STORED_QUERIES_SQL = r"""
+WITH q AS (
+  SELECT query_id, TRY_CAST(start AS BIGINT) AS lo, TRY_CAST("end" AS BIGINT) AS hi,
+         regexp_extract(query, '^ *(\{[^"]*("[^"]*"[^"}]*)+\})(.*)$', ['selector', 'last', 'filters']) AS p
+  FROM log_queries
+  WHERE regexp_full_match(start, '[+-]?[0-9]+') AND ("end" IS NULL OR regexp_full_match("end", '[+-]?[0-9]+'))
+    AND regexp_full_match(query, ' *\{ *[A-Za-z_][A-Za-z0-9_]* *(=|!=|=~|!~) *"[^"\\]*" *(, *[A-Za-z_][A-Za-z0-9_]* *(=|!=|=~|!~) *"[^"\\]*" *)*\} *((\|=|!=|\|~|!~) *"[^"\\]*" *)*')
+), m AS (
+  SELECT query_id, unnest(regexp_extract_all(p.selector, '([A-Za-z_][A-Za-z0-9_]*) *(=~|!~|!=|=) *"([^"]*)"', 1)) AS name,
+         unnest(regexp_extract_all(p.selector, '([A-Za-z_][A-Za-z0-9_]*) *(=~|!~|!=|=) *"([^"]*)"', 2)) AS op,
+         unnest(regexp_extract_all(p.selector, '([A-Za-z_][A-Za-z0-9_]*) *(=~|!~|!=|=) *"([^"]*)"', 3)) AS t
+  FROM q
+), s AS (
+  SELECT query_id, stream_id FROM (SELECT m.*, stream_id, coalesce(labels[name], '') AS v FROM m, log_streams)
+  GROUP BY 1, 2 HAVING bool_and(CASE op WHEN '=' THEN v = t WHEN '!=' THEN v <> t WHEN '=~' THEN regexp_full_match(v, t)
+                                ELSE NOT regexp_full_match(v, t) END)
+), f AS (
+  SELECT query_id, unnest(regexp_extract_all(p.filters, '(\|=|!=|\|~|!~) *"([^"]*)"', 1)) AS op,
+         unnest(regexp_extract_all(p.filters, '(\|=|!=|\|~|!~) *"([^"]*)"', 2)) AS t
+  FROM q
+), l AS (SELECT q.query_id, ts, value, row_number() OVER () AS row
+         FROM q JOIN s USING (query_id) JOIN log_lines USING (stream_id) WHERE ts >= lo AND (hi IS NULL OR ts <= hi))
+SELECT query_id, ts, value FROM l WHERE row NOT IN (
+  SELECT row FROM l JOIN f USING (query_id)
+  WHERE NOT coalesce(CASE op WHEN '|=' THEN contains(value, t) WHEN '!=' THEN NOT contains(value, t)
+                     WHEN '|~' THEN regexp_matches(value, t) ELSE NOT regexp_matches(value, t) END, false))
+"""
