@@ -9,7 +9,10 @@ from ..functions.text import ascii_lower, contains_error, utf8_bytes
 from ..functions.times import (NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE, bucket_start,
                                floor_ns, ns_to_date)
 from ..operators import filters, words
+from ..operators.forecast import next_week
 from ..operators.labels import attach_labels, label_value
+from ..operators.pseudonyms import pseudonymise_addresses
+from ..session import scratch_path
 from ..tables import read_table
 from . import _sql
 
@@ -369,8 +372,6 @@ def export_logs_partitioned(spark: SparkSession, folder: str, out: str | None =
     ``out`` defaults to a fresh folder below ``spark.checkpoint.dir``.
     """
     from ..operators.export import export_partitioned, read_export
-    from ..session import scratch_path
-
     target = out or scratch_path(spark, "export_logs")
     lines = _lines(spark, folder)
     export_partitioned(lines, _streams(spark, folder), target)
@@ -381,3 +382,43 @@ EXPORT_LOGS_PARTITIONED_SQL = f"""
 SELECT {_sql.ns_day('l.ts')} AS day, s.labels['job'] AS job, l.ts, l.stream_id, l.value, l.received_ns, s.labels
 FROM log_lines l LEFT JOIN log_streams s ON l.stream_id = s.stream_id
 """
+
+
+# --- sharing and planning ---------------------------------------------------
+
+def pseudonymised_logs(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """A copy of the log store that is safe to share: every IPv4 address has a stable pseudonym.
+
+    The copy is written to ``table``, by default a fresh folder. With the setting
+    ``spark.loglens.pseudonym.secret``, later copies use the same pseudonyms.
+    """
+    table = table or scratch_path(spark, "pseudonymised_logs")
+    secret = spark.conf.get("spark.loglens.pseudonym.secret", None)
+    copy = pseudonymise_addresses(_lines(spark, folder), secret)
+    copy.write.parquet(table)
+    return spark.read.schema(copy.schema).parquet(table)
+
+
+FORECAST_FROM_NS = 1711065600000000000
+
+
+def hourly_volume_forecast(spark: SparkSession, folder: str, start_ns: int = FORECAST_FROM_NS) -> DataFrame:
+    """Lines each job is expected to log in every hour of the week from ``start_ns``."""
+    lines = label_value(_lines(spark, folder).select("stream_id", "ts"), _streams(spark, folder), "job", "job")
+    return next_week(lines, "job", start_ns)
+
+
+HOURLY_VOLUME_FORECAST_SQL = """
+WITH past AS (
+  SELECT s.labels['job'] AS job, (1711065600000000000 - 1 - ts) // 604800000000000 AS back,
+         CAST(make_timestamp(ts // 1000) AS TIMESTAMP) AS t
+  FROM log_lines l LEFT JOIN log_streams s ON l.stream_id = s.stream_id WHERE ts < 1711065600000000000
+), jobs AS (
+  SELECT job, least(max(back) + 1, 4) AS weeks, count(*) FILTER (WHERE back < 4) AS n FROM past GROUP BY job
+), hours AS (SELECT make_timestamp(1711065600000000 + h * 3600000000) AS hour FROM range(168) r(h))
+SELECT job, hour, CASE WHEN n = 0 THEN 0.0 ELSE
+         (SELECT count(*) FROM past p WHERE p.job IS NOT DISTINCT FROM j.job AND back < 4 AND dayofweek(t) = dayofweek(hour))::DOUBLE
+       * (SELECT count(*) FROM past p WHERE p.job IS NOT DISTINCT FROM j.job AND back < 4 AND hour(t) = hour(j.hour))
+       / (n * weeks) END AS forecast
+FROM (SELECT * FROM jobs, hours) j
+"""
