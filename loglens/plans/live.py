@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.text import contains_error
+from ..operators.labels import label_value
 from ..session import scratch_path
 from ..streaming import jobs
+from ..streaming.delivery import deliver, delivered
 from ..streaming.ordered import order_in_time
-from ..tables import LOG_LINES_SCHEMA, stream_table
+from ..streaming.progress import progress, progress_to, watched
+from ..streaming.sinks import run
+from ..tables import LOG_LINES_SCHEMA, read_table, stream_table
 from . import _sql
 from .logs import DEFAULT_START_NS
 from .queries import _PARSED
@@ -52,6 +57,42 @@ def time_ordered_stream(spark: SparkSession, folder: str, state: str | None = No
     return order_in_time(spark, lines, state or scratch_path(spark, "time_ordered_stream"))
 
 
+def error_line_feed(spark: SparkSession, folder: str, feed: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Error lines with their host, handed on as they arrive; each micro-batch appears whole or not at all.
+
+    A run on the same ``feed`` folder adds the entries that have arrived since.
+    """
+    feed = feed or scratch_path(spark, "error_line_feed")
+    rows = _error_lines(spark, folder, max_files_per_trigger)
+    run(deliver(rows, feed).queryName(f"error_line_feed {feed}"))
+    return delivered(spark, feed, rows.schema).select(*rows.columns)
+
+
+def error_feed_progress(spark: SparkSession, folder: str, feed: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """What each micro-batch of the error line feed read, how long it took and how far behind it was.
+
+    Progress is kept with the feed, so a run on the same folder adds to it.
+    """
+    feed = feed or scratch_path(spark, "error_line_feed")
+    with progress_to(spark, f"{feed}/progress", f"error_line_feed {feed}"):
+        error_line_feed(spark, folder, feed, max_files_per_trigger)
+    return progress(spark, f"{feed}/progress")
+
+
+def _error_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    lines = watched(stream_table(spark, folder, "log_lines", LOG_LINES_SCHEMA, max_files_per_trigger))
+    errors = lines.where(contains_error("value"))
+    return (label_value(errors, read_table(spark, folder, "log_streams"), "hostname", "host")
+            .select("ts", "host", "value", "received_ns"))
+
+
+ERROR_LINE_FEED_SQL = """
+SELECT l.ts, s.labels['hostname'] AS host, l.value, l.received_ns
+FROM log_lines l LEFT JOIN log_streams s ON l.stream_id = s.stream_id WHERE contains(lower(l.value), 'error')
+"""
+
 STREAM_LOGS_SQL = f"""
 WITH {_PARSED.strip()}
 SELECT m.query_id, l.ts, l.value

@@ -33,6 +33,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its storage named, so that code outside Spark opens the same one."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(named).toString()
+
+
 def accept_repeated_keys(spark: SparkSession) -> None:
     """JSON objects that repeat a key are valid; the last value counts."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
