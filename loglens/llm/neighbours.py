@@ -3,9 +3,10 @@
 Each ordering projects the vectors onto a few directions, shifts the grid and
 sorts by the place on the Hilbert curve. Spark range-partitions the orderings;
 inside them each query meets the windows of rows around its place. What the
-orderings find is merged and reranked by distance. Vectors that fill all their
-dimensions evenly have no order along which neighbours keep together: for those
-an exact check in blocks follows and completes the lists.
+orderings find is merged and reranked by distance. An exact check completes the
+lists: it goes through the first curve and skips stretches that lie farther from a
+query than the neighbours it has. Vectors that fill all their dimensions evenly have
+no order along which neighbours keep together, and none of their stretches can be skipped.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from .hilbert import hilbert_keys
 from .settle import settled
 
 DIMENSIONS, BITS = 7, 9
+STRETCH = 64  # rows of the curve that the exact check takes or skips together
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -115,34 +117,93 @@ def best(found: DataFrame, k: int) -> DataFrame:
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def closer_rows(rows: DataFrame, found: DataFrame, k: int, block_rows: int) -> DataFrame:
+def along_curve(rows: DataFrame, block_rows: int, seed: int) -> DataFrame:
+    """``rows`` with their ``place`` on the first curve and the ``block`` of at most ``block_rows`` neighbours there."""
+    ordered = (orderings(rows, 1, seed).repartitionByRange("curve", "vec_id").sortWithinPartitions("curve", "vec_id"))
+    placed = settled(ordered.withColumn("place", F.monotonically_increasing_id()).drop("ordering", "curve"))
+    return placed.withColumn("block", F.call_function("div", F.col("place"), F.lit(block_rows)))
+
+
+def reachable(queries: np.ndarray, reach: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each ball, which queries could have a row in it no farther away than their reach.
+
+    No row of a ball is nearer than its centre less its radius. The margin covers rounding.
+    """
+    found = np.empty((len(centres), len(queries)), dtype=bool)
+    for place, (centre, radius) in enumerate(zip(centres, radii)):
+        away = np.sqrt(((queries - centre) ** 2).sum(axis=1))
+        found[place] = away * (1 - 1e-9) <= (reach + radius) * (1 + 1e-9) + 1e-9 * np.abs(centre).max()
+    return found
+
+
+def stretches(rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretch of the curve that each row lies in, and the centres and radii of the balls around them."""
+    stretch = np.unique(places // STRETCH, return_inverse=True)[1]
+    parts = [rows[stretch == i] for i in range(stretch.max() + 1)]
+    centres = np.array([part.mean(axis=0) for part in parts])
+    return stretch, centres, np.array([np.sqrt(((part - c) ** 2).sum(axis=1)).max() for part, c in zip(parts, centres)])
+
+
+def blocks_to_compare(queries: DataFrame, rows: DataFrame, block_rows: int) -> DataFrame:
+    """(query_block, row_block) where a row may be nearer to some query than the last one found for it.
+
+    ``queries`` are (block, vector, reach), ``rows`` (block, place, vector). Each stretch of rows
+    counts as the ball around it; the balls are dealt into slices of about ``block_rows``.
+    """
+
+    def enclosed(block: pa.Table) -> pa.Table:
+        _, centres, radii = stretches(matrix(block["vector"], block.num_rows), block["place"].to_numpy())
+        return pa.table({"row_block": pa.array([block["block"][0].as_py()] * len(radii)), "centre": pa.array(centres.tolist()), "radius": radii})
+
+    def near(asked: pa.Table, balls: pa.Table) -> pa.Table:
+        if not asked.num_rows or not balls.num_rows:
+            return pa.table({"query_block": pa.array([], pa.int64()), "row_block": pa.array([], pa.int64())})
+        hit = reachable(matrix(asked["vector"], asked.num_rows), asked["reach"].to_numpy(),
+                        matrix(balls["centre"], balls.num_rows), balls["radius"].to_numpy()).any(axis=1)
+        wanted = balls["row_block"].filter(pa.array(hit)).unique()
+        return pa.table({"query_block": pa.array(np.full(len(wanted), asked["block"][0].as_py())), "row_block": wanted})
+
+    balls = settled(rows.groupBy("block").applyInArrow(enclosed, "row_block long, centre array<double>, radius double"))
+    slices = F.lit(max(1, -(-balls.count() // block_rows)))
+    blocks = queries.select(F.col("block").alias("query_block")).distinct()
+    asked = queries.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    # Every block of queries against all balls: one row stands for a whole stretch.
+    there = balls.withColumn("slice", F.pmod(F.xxhash64("row_block"), slices).cast("int")).crossJoin(blocks)
+    return (asked.groupBy("block", "slice").cogroup(there.groupBy("query_block", "slice"))
+            .applyInArrow(near, "query_block long, row_block long"))
+
+
+def closer_rows(rows: DataFrame, found: DataFrame, k: int, block_rows: int, seed: int) -> DataFrame:
     """All rows at most as far from a query as the last one found so far, at most ``k`` from each block of rows.
 
-    Queries and rows are dealt into blocks of about ``block_rows``, so every
-    pair of blocks is one bounded piece of work.
+    Queries and rows lie in blocks along the curve. Only blocks that can hold such a row
+    are compared, every pair of them as one bounded piece of work.
     """
     reach = found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.max("score")).otherwise(float("inf")).alias("reach"))
-    queries = (rows.where("is_query").join(reach, F.col("vec_id") == F.col("query_id"), "left")
-               .select("vec_id", "vector", F.coalesce("reach", F.lit(float("inf"))).alias("reach")))
-    counts = rows.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries")).first()
-    row_blocks, query_blocks = (max(1, -(-n // block_rows)) for n in counts)
-
-    def dealt(df: DataFrame, key: str, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return (df.withColumn(own, F.pmod(F.xxhash64(key), F.lit(own_blocks)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))))
+    there = along_curve(rows, block_rows, seed)
+    queries = settled(along_curve(rows.where("is_query"), block_rows, seed)
+                      .join(reach, F.col("vec_id") == F.col("query_id"), "left")
+                      .select("block", "vec_id", "vector", F.coalesce("reach", F.lit(float("inf"))).alias("reach")))
+    pairs = settled(blocks_to_compare(queries, there, block_rows))
 
     def compared(asked: pa.Table, there: pa.Table) -> pa.Table:
         if not asked.num_rows or not there.num_rows:
             return pa.table(as_batch([]))
-        return pa.table(as_batch(nearest(
-            matrix(asked["vector"], asked.num_rows), asked["vec_id"].to_numpy(),
-            matrix(there["row_vector"], there.num_rows), there["row_id"].to_numpy(), k, asked["reach"].to_numpy())))
-
-    pairs = ["query_block", "row_block"]
-    there = rows.select(F.col("vec_id").alias("row_id"), F.col("vector").alias("row_vector"))
-    return (dealt(queries, "vec_id", "query_block", query_blocks, "row_block", row_blocks).groupBy(*pairs)
-            .cogroup(dealt(there, "row_id", "row_block", row_blocks, "query_block", query_blocks).groupBy(*pairs))
-            .applyInArrow(compared, FOUND))
+        vectors, limits = matrix(asked["vector"], asked.num_rows), asked["reach"].to_numpy()
+        block, ids, own = matrix(there["row_vector"], there.num_rows), there["row_id"].to_numpy(), asked["vec_id"].to_numpy()
+        stretch, centres, radii = stretches(block, there["place"].to_numpy())
+        found = []
+        for query, near in enumerate(reachable(vectors, limits, centres, radii).T):
+            if near.any():
+                one, rows_near = slice(query, query + 1), near[stretch]
+                found += nearest(vectors[one], own[one], block[rows_near], ids[rows_near], k, limits[one])
+        return pa.table(as_batch(found))
+
+    both = ["query_block", "row_block"]
+    asked = queries.withColumnRenamed("block", "query_block").join(pairs, "query_block")
+    met = (there.select(F.col("block").alias("row_block"), "place", F.col("vec_id").alias("row_id"), F.col("vector").alias("row_vector"))
+           .join(pairs, "row_block"))
+    return asked.groupBy(*both).cogroup(met.groupBy(*both)).applyInArrow(compared, FOUND)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = 10,
@@ -162,5 +223,5 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
     ordered = orderings(rows, curves, seed).repartitionByRange("ordering", "curve").sortWithinPartitions("ordering", "curve")
     found = settled(best(window_candidates(ordered, k, window_rows), k).drop("rank"))
     if exact:
-        found = found.union(closer_rows(rows, found, k, block_rows))
+        found = found.union(closer_rows(rows, found, k, block_rows, seed))
     return best(found, k).select("query_id", "rank", "vec_id", "score")
