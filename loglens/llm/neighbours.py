@@ -119,9 +119,16 @@ def best(found: DataFrame, k: int) -> DataFrame:
 
 def along_curve(rows: DataFrame, block_rows: int, seed: int) -> DataFrame:
     """``rows`` with their ``place`` on the first curve and the ``block`` of at most ``block_rows`` neighbours there."""
-    ordered = (orderings(rows, 1, seed).repartitionByRange("curve", "vec_id").sortWithinPartitions("curve", "vec_id"))
-    placed = settled(ordered.withColumn("place", F.monotonically_increasing_id()).drop("ordering", "curve"))
-    return placed.withColumn("block", F.call_function("div", F.col("place"), F.lit(block_rows)))
+    ordered = orderings(rows, 1, seed).repartitionByRange("curve", "vec_id").sortWithinPartitions("curve", "vec_id")
+    # The id holds the partition above its lowest 33 bits and the row's number in it below.
+    numbered = settled(ordered.select("vec_id", "is_query", "vector", F.monotonically_increasing_id().alias("id"))
+                       .withColumn("part", F.shiftright("id", 33)))
+    # One row per partition, so that blocks are full however many partitions there are.
+    before = F.coalesce(F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = numbered.groupBy("part").agg(F.count("*").alias("rows")).select("part", before.alias("before"))
+    place = F.col("before") + F.col("id").bitwiseAND((1 << 33) - 1)
+    return (numbered.join(starts, "part").select("vec_id", "is_query", "vector", place.alias("place"))
+            .withColumn("block", F.call_function("div", F.col("place"), F.lit(block_rows))))
 
 
 def reachable(queries: np.ndarray, reach: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
