@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from loglens.functions.settings import selector_matchers, strict_long
+from loglens.operators.slicing import plan_slices
 from loglens.plans import queries as jobs
 from tests.compare import assert_same, duck
 
@@ -71,3 +75,28 @@ def test_slices_cover_ranges_and_sum_to_entries(spark, sf001):
             assert y["slice_start"] == x["slice_end"] + 1
         for r in slices:
             assert s["max_entries"] is None or r["entries"] < s["max_entries"]
+
+
+def test_slices_equal_plain_halving(spark):
+    rnd = random.Random(3)
+    # Crowded around one time, so that some slices are halved more often than one aggregation settles.
+    times = Counter([rnd.randrange(2**40) for _ in range(60)] + [2**39 + rnd.randrange(300) for _ in range(60)])
+    settings = [(1, 0, 2**40, None, 5), (2, 0, 2**40, 2**37, 40), (3, 0, 2**40, 2**38, None), (4, 0, 2**40, None, 1), (5, 7, 7, None, 3)]
+    counts = [(q, t, n) for q in (1, 2, 3, 4) for t, n in times.items()]
+
+    def cut(a: int, b: int, cap: int | None) -> list[tuple[int, int, int]] | None:
+        held = sum(n for t, n in times.items() if a <= t <= b)
+        if cap is None or held < cap:
+            return [(a, b, held)]
+        middle = a + (b - a) // 2
+        parts = [] if a == b else [cut(a, middle, cap), cut(middle + 1, b, cap)]
+        return None if None in parts or not parts else parts[0] + parts[1]
+
+    want = []
+    for query, start, end, width, cap in settings:
+        width = width or end - start + 1
+        parts = [cut(a, min(a + width - 1, end), cap) for a in range(start, end + 1, width)]
+        want += [(query, None, None, 120)] if None in parts else [(query, *s) for part in parts for s in part]
+    got = plan_slices(spark.createDataFrame(counts, "query_id long, ts long, n long"), spark.createDataFrame(
+        settings, "query_id long, start_ns long, end_ns long, slice_ns long, max_entries int"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
