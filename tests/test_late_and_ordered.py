@@ -32,6 +32,18 @@ def test_delivered_entries_are_remembered_and_freed(spark, sf001):
     assert 0 < kept[-1] < got.count() and kept[0] == kept[1]
 
 
+def test_old_entries_are_left_out_before_the_memory_is_put_together(spark):
+    from loglens.streaming.late import ROWS, remembered
+
+    # Made-up entries of two checkpoints, each delivered twice.
+    rows = [(c, 0, ts, 1, "line", ts, False) for c in (1, 2) for ts in range(10) for _ in range(2)]
+    progress = spark.createDataFrame([(1, 0, 8), (2, 0, 5)], "checkpoint_id bigint, last_batch bigint, next_reach bigint")
+    got = remembered(spark.createDataFrame(rows, ROWS), progress)
+    assert sorted((r["checkpoint_id"], r["ts"]) for r in got.collect()) == [(1, 8), (1, 9), (2, 5), (2, 6), (2, 7), (2, 8), (2, 9)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Aggregate") < plan.index("next_reach")
+
+
 @pytest.mark.parametrize("tables_of", ["sf001", "odd"])
 def test_entries_in_time_order(spark, request, tables_of):
     folder = request.getfixturevalue(tables_of)
