@@ -4,53 +4,61 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .sinks import last_complete
+
 KEYS = ["checkpoint_id", "batch_id"]
-BUCKETS = 256
-ARCHIVE = "checkpoint_id bigint, batch_id bigint, ts bigint, value string, bucket int"
+ROWS = "checkpoint_id bigint, batch_id bigint, ts bigint, value string"
 
 
 @contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def _set(spark: SparkSession, name: str, value: str):
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """checkpoint_id, batch_id, ts, value, bucket of an archive; no rows before its first merge."""
-    try:
-        return spark.read.schema(ARCHIVE).parquet(archive)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], ARCHIVE)
+    """checkpoint_id, batch_id, ts, value of an archive; no rows before its first merge."""
+    if not last_complete(spark, f"{archive}/merged"):
+        return spark.createDataFrame([], ROWS)
+    # The merge that each batch was last written by; rows of earlier ones, or of a merge cut short, don't count.
+    newest = _merged(spark, archive).groupBy(*KEYS).agg(F.max("number").alias("number"))
+    return (spark.read.schema(f"{ROWS}, number bigint").parquet(f"{archive}/rows")
+            .join(newest, [*KEYS, "number"]).select(*KEYS, "ts", "value"))
+
+
+def _merged(spark: SparkSession, archive: str) -> DataFrame:
+    last = last_complete(spark, f"{archive}/merged")
+    return spark.read.schema("checkpoint_id bigint, batch_id bigint, number bigint").parquet(
+        *(f"{archive}/merged/{n}" for n in range(1, last + 1)))
 
 
 def merge_batches(rows: DataFrame, archive: str) -> None:
     """Upsert rows into an archive keyed by (checkpoint_id, batch_id).
 
     Every key present in ``rows`` has its archive rows replaced; other keys
-    stay. Merging the same batch again leaves the archive unchanged. Keys are
-    hashed into a fixed number of folders, and the folders that a merge touches
-    are replaced whole.
+    stay. Merging the same batch again leaves the archive unchanged. A merge
+    writes its own rows, once, and then which batches they replace, so its cost
+    does not depend on what the archive holds. Replaced rows stay on disk unread.
     """
-    new = rows.select(*KEYS, "ts", "value").withColumn("bucket", F.pmod(F.xxhash64(*KEYS), F.lit(BUCKETS)).cast("int"))
-    kept = (read_archive(rows.sparkSession, archive)
-            .join(new.select("bucket").distinct(), "bucket", "left_semi")
-            .join(new.select(*KEYS).distinct(), KEYS, "left_anti"))
-    merged = new.unionByName(kept).checkpoint()  # read in full before its folders are replaced
-    with _dynamic_overwrite(rows.sparkSession):
-        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(archive)
+    spark = rows.sparkSession
+    number = last_complete(spark, f"{archive}/merged") + 1
+    written = f"{archive}/rows/number={number}"
+    rows.select(*KEYS, "ts", "value").write.mode("overwrite").parquet(written)
+    (spark.read.schema(ROWS).parquet(written).select(*KEYS).distinct().withColumn("number", F.lit(number).cast("bigint"))
+     .write.mode("overwrite").parquet(f"{archive}/merged/{number}"))
 
 
 def write_partition(rows: DataFrame, archive: str, column: str) -> None:
     """Replace the partitions of ``column`` present in ``rows``; others are kept."""
-    with _dynamic_overwrite(rows.sparkSession):
+    with _set(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         rows.write.mode("overwrite").partitionBy(column).parquet(archive)

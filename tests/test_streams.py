@@ -72,3 +72,16 @@ def test_merge_replaces_only_the_batches_given(spark, tmp_path):
     again = [(1, 5, 5, "new"), (1, 5, 6, "new")]
     want = sorted([r for r in first if r[1] != 5] + again)
     assert merge(*again) == want and merge(*again) == want
+
+
+def test_merge_writes_only_its_own_rows(spark, tmp_path):
+    from loglens.streaming.archive import merge_batches
+
+    def merge(*batches):
+        merge_batches(spark.createDataFrame([(1, b, b, "line") for b in batches],
+                                            "checkpoint_id bigint, batch_id bigint, ts bigint, value string"), str(tmp_path / "archive"))
+        return {f for f in (tmp_path / "archive").rglob("part-*.parquet")}
+
+    # Made-up batches: enough that a replayed one shares whatever groups an archive could keep them in.
+    first = merge(*range(600))
+    assert first < merge(5, 6)
