@@ -59,6 +59,12 @@ def merge_batches(rows: DataFrame, archive: str) -> None:
 
 
 def write_partition(rows: DataFrame, archive: str, column: str) -> None:
-    """Replace the partitions of ``column`` present in ``rows``; others are kept."""
-    with _set(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    """Replace the partitions of ``column`` present in ``rows``; others are kept.
+
+    ``column`` has few values: each task keeps a file open for every one, so the
+    rows are written as they come, without being sorted by ``column`` first.
+    """
+    spark = rows.sparkSession
+    with (_set(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"),
+          _set(spark, "spark.sql.maxConcurrentOutputFileWriters", "8")):
         rows.write.mode("overwrite").partitionBy(column).parquet(archive)

@@ -85,3 +85,16 @@ def test_merge_writes_only_its_own_rows(spark, tmp_path):
     # Made-up batches: enough that a replayed one shares whatever groups an archive could keep them in.
     first = merge(*range(600))
     assert first < merge(5, 6)
+
+
+def test_partitions_present_are_replaced(spark, tmp_path):
+    from loglens.streaming.archive import write_partition
+
+    # Made-up rows that alternate between the two partitions.
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id as ts", "id % 2 = 0 as repaired")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    write_partition(rows, str(tmp_path / "archive"), "repaired")
+    write_partition(rows.where("repaired and ts < 10"), str(tmp_path / "archive"), "repaired")
+    got = spark.read.schema("ts bigint, repaired boolean").parquet(str(tmp_path / "archive"))
+    assert got.where("repaired").count() == 5 and got.where("not repaired").count() == 500
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
