@@ -111,6 +111,17 @@ def test_equal_sets_are_paired_without_candidates(spark):
     assert got == {(a, b): 1.0 if b < 5 else 10 / 11 for a in range(1, 5) for b in range(a + 1, 6)}
 
 
+def test_unlike_sets_are_ruled_out_before_scoring(spark):
+    from loglens.operators.similarity import candidate_pairs, equal_sets, minhash_signatures
+
+    # Made-up sets: all share 30 of 60 words, so any two meet in some band; runs 0 and 1 share 58.
+    sets = {r: {f"w{i}" for i in range(30)} | {f"{r}-{i}" for i in range(30)} for r in range(2, 12)}
+    sets |= {r: {f"w{i}" for i in range(59)} | {f"own {r}"} for r in range(2)}
+    members = spark.createDataFrame([(r, w) for r, s in sets.items() for w in s], "run_id bigint, value string")
+    sigs, reps = minhash_signatures(members, "run_id", "value", 40, 1), equal_sets(members, "run_id", "value")
+    assert [tuple(r) for r in candidate_pairs(sigs, reps, "run_id", 0.7).collect()] == [(0, 1)]
+
+
 LAST_GOOD_SQL = """
 WITH r AS (SELECT DISTINCT * FROM ci_runs)
 SELECT f.run_id, arg_max(g.run_id, (g.finished_ns, g.run_id)) AS baseline_run_id
