@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.plans import streams as jobs
 from tests.compare import assert_same, duck
@@ -98,3 +99,14 @@ def test_partitions_present_are_replaced(spark, tmp_path):
     got = spark.read.schema("ts bigint, repaired boolean").parquet(str(tmp_path / "archive"))
     assert got.where("repaired").count() == 5 and got.where("not repaired").count() == 500
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
+def test_ranges_over_the_same_entries_are_spread_over_tasks(spark):
+    from loglens.operators.joins import range_join
+
+    # Made-up points of one key and forty ranges that each hold all of them.
+    points = spark.range(200).selectExpr("1 as key", "id as at")
+    ranges = spark.range(40).selectExpr("1 as key", "id as range", "0L as lo", "200L as hi")
+    joined = range_join(points, ranges, "key", "at", "lo", "hi", bucket_ns=10, tasks=16)
+    assert joined.count() == 8000
+    assert joined.select(F.spark_partition_id()).distinct().count() > 4
