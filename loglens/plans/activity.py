@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.text import contains_error
 from ..functions.times import NS_PER_DAY, NS_PER_MINUTE, bucket_index, floor_ns, ns_to_date
@@ -42,16 +43,22 @@ def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def sliding_error_rate_per_host(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and error lines per host in ten-minute windows sliding by one minute.
 
-    Lines are first counted per host and minute; each minute then feeds the
-    ten windows that hold it, so the fan-out is over minute counts, not rows.
+    Lines are first counted per host and minute. A minute's counts enter ten
+    windows and then leave them again, so running sums over these two events give
+    all windows, and those between two events are spelled out at the very end.
     """
     lines = label_value(_lines(spark, folder).select("stream_id", "ts", "value"),
                         read_table(spark, folder, "log_streams"), "hostname", "host")
     minutes = (lines.groupBy("host", bucket_index("ts", NS_PER_MINUTE).alias("m"))
                .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(contains_error("value"), 1)).alias("e")))
-    spread = minutes.select("host", "n", "e", F.explode(F.sequence(F.col("m") - 9, F.col("m"))).alias("k"))
-    return (spread.groupBy("host", "k").agg(F.sum("n").cast("bigint").alias("lines"),
-                                            F.sum("e").cast("bigint").alias("error_lines"))
+    events = minutes.select("host", F.explode(F.array(
+        F.struct((F.col("m") - 9).alias("k"), "n", "e"),
+        F.struct((F.col("m") + 1).alias("k"), (-F.col("n")).alias("n"), (-F.col("e")).alias("e")))).alias("event")).select("host", "event.*")
+    in_order = Window.partitionBy("host").orderBy("k")  # equal k included
+    windows = events.select("host", "k", F.lead("k").over(in_order).alias("next"),
+                            F.sum("n").over(in_order).alias("lines"), F.sum("e").over(in_order).alias("error_lines"))
+    return (windows.where("lines > 0 and next > k")
+            .select("host", "lines", "error_lines", F.explode(F.sequence("k", F.col("next") - 1)).alias("k"))
             .select("host", F.timestamp_micros(F.col("k") * F.lit(NS_PER_MINUTE // 1000)).alias("window_start"),
                     "lines", "error_lines"))
 

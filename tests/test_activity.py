@@ -121,3 +121,43 @@ def test_template_mining_groups_variable_words(spark):
     assert got == {("login ok for <*> from web", 1): 10, ("request <*> took <*>", 1): 20, ("disk full", 2): 2}
     lines = spark.createDataFrame(rows, "stream_id bigint, value string")
     assert sum(got.values()) == lines.where("trim(value) <> ''").count()
+
+
+def test_template_passes_end_when_nothing_varies(spark):
+    from loglens.operators.templates import learn_slots
+
+    # Made-up lines: the first pass finds the user's place, the second finds nothing.
+    lines = spark.createDataFrame([(f"session of {a}{b} opened",) for a in "abcde" for b in "uvwxyz"], "value string")
+    found = learn_slots(lines, passes=5)
+    assert [[r["slots"] for r in slots.collect()] for slots in found] == [[[2]]]
+
+
+def test_sliding_windows_across_a_gap(spark, tmp_path):
+    from loglens.plans.activity import sliding_error_rate_per_host
+
+    # Made-up entries of two streams, one without labels, in minutes 100, 103 and 120.
+    minute = 60 * 10**9
+    rows = [(100 * minute, 1, "Error a"), (100 * minute + 5, 1, "b"), (103 * minute, 1, "c"), (120 * minute, 1, None), (100 * minute, 2, "error")]
+    spark.createDataFrame(rows, "ts bigint, stream_id bigint, value string").write.parquet(f"{tmp_path}/log_lines.parquet")
+    spark.createDataFrame([(1, {"hostname": "h"})], "stream_id bigint, labels map<string,string>").write.parquet(f"{tmp_path}/log_streams.parquet")
+    want: dict[tuple, list[int]] = {}
+    for ts, stream, value in rows:
+        for k in range(ts // minute - 9, ts // minute + 1):
+            counts = want.setdefault(("h" if stream == 1 else None, k), [0, 0])
+            counts[0] += 1
+            counts[1] += "error" in (value or "").lower()
+    table = sliding_error_rate_per_host(spark, str(tmp_path))
+    got = table.selectExpr("host", "unix_seconds(window_start) div 60", "lines", "error_lines").collect()
+    assert {(r[0], r[1]): [r[2], r[3]] for r in got} == want and len(got) == len(want)
+    # Windows follow from running sums, not from a second aggregation of ten rows a minute.
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
+
+
+def test_distinct_words_keep_no_text(spark):
+    from loglens.operators.sketches import distinct_words
+
+    rows = spark.createDataFrame([("h", "a b a"), ("h", "b c"), ("g", "")], "host string, value string")
+    counts = distinct_words(rows, ("host",))
+    assert {tuple(r) for r in counts.collect()} == {("h", 3), ("g", 1)}
+    grouped = [line for line in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert len(grouped) == 2 and not any("value#" in line.split("], [")[0] for line in grouped)
