@@ -53,16 +53,17 @@ def discrete_percentiles(counts: DataFrame, group: list[str], value: str, n: str
 def distinct_words(entries: DataFrame, by: tuple[str, ...], rsd: float | None = None) -> DataFrame:
     """Distinct words per group.
 
-    By default the count is exact, in two aggregations: (group, word) pairs
-    are de-duplicated map-side and shuffled by the word's hash, so a hot group
-    spreads over all tasks; then each group's pairs are counted. HyperLogLog++
+    By default words are told apart by 64-bit hashes, which is exact but for a
+    collision, in two aggregations: (group, hash) pairs are de-duplicated map-side
+    and shuffled by hash, so a hot group spreads over all tasks and no task keeps
+    the words themselves; then each group's pairs are counted. HyperLogLog++
     (``rsd`` given) is cheaper on shuffle but Spark's estimator is biased low
     by one or two on small groups, which breaks a 5% bound below ~40 words.
     """
     toks = words(entries, keep=by)
     if rsd is not None:
         return toks.groupBy(*by).agg(F.approx_count_distinct("value", rsd).alias("distinct_words"))
-    return (toks.select(*by, "value").distinct().groupBy(*by)
+    return (toks.select(*by, F.xxhash64("value").alias("_word")).distinct().groupBy(*by)
             .agg(F.count(F.lit(1)).alias("distinct_words")))
 
 
