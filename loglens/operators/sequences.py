@@ -88,15 +88,20 @@ def out_of_order(entries: DataFrame, key: str = "stream_id", bucket_ns: int = BU
             .select(key, "ts", "value", "received_ns", (F.col("seen") - F.col("ts")).alias("behind_ns")))
 
 
-def numbered(entries: DataFrame, position: str = "position", key: str = "stream_id", bucket_ns: int = BUCKET_NS) -> DataFrame:
-    """Add each entry's place among its key's, from 1, by ts and then value (nulls first)."""
+def numbered(entries: DataFrame, position: str = "position", key: str = "stream_id", bucket_ns: int = BUCKET_NS,
+             skip: str | None = None) -> DataFrame:
+    """Add each entry's place among its key's, from 1, by ts and then value (nulls first).
+
+    Entries for which column ``skip`` is true take no place and get a null.
+    """
+    skipped = F.col(skip) if skip else F.lit(False)
     rows = entries.withColumn("_b", bucket_index("ts", bucket_ns))
-    inside = Window.partitionBy(key, "_b").orderBy("ts", F.col("value").asc_nulls_first())
+    inside = Window.partitionBy(key, "_b").orderBy(*([skip] if skip else []), "ts", F.col("value").asc_nulls_first())
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy(key, "_b").agg(F.count("*").alias("_n"))
+    sizes = rows.groupBy(key, "_b").agg(F.count_if(~skipped).alias("_n"))
     sizes = sizes.select(key, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     return (rows.withColumn(position, F.row_number().over(inside)).join(sizes, [key, "_b"])
-            .withColumn(position, F.col(position) + F.col("_before")).drop("_b", "_before"))
+            .withColumn(position, F.when(~skipped, F.col(position) + F.col("_before"))).drop("_b", "_before"))
 
 
 def volume_anomalies(entries: DataFrame, window_ns: int, history: int, z_min: float,

@@ -38,20 +38,19 @@ def order_in_time(spark: SparkSession, lines: DataFrame, folder: str, wait_ns: i
         arrivals = (batch.select("stream_id", "received_ns", "ts")
                     .union(known.select("stream_id", "received_ns", "newest"))
                     .union(known.where("seen is not null").select("stream_id", F.col("received_ns") - 1, "seen")))
-        seen = newest_before(arrivals)
+        seen = newest_before(arrivals).checkpoint()  # the rows and both tables of streams read it
         judged = (batch.join(seen.select("stream_id", "received_ns", "seen"), ["stream_id", "received_ns"])
                   .select("stream_id", "ts", "value", F.coalesce(F.col("ts") < F.col("seen") - F.lit(wait_ns), F.lit(False)).alias("late")))
         waiting = read_batches(spark, f"{folder}/rows", ROWS).where((F.col("batch_id") == number - 1) & (F.col("kind") == WAITING))
-        pool = judged.where("not late").drop("late").union(waiting.select("stream_id", "ts", "value"))
+        pool = judged.union(waiting.select("stream_id", "ts", "value", F.lit(False)))
         # More entries may still come with the last arrival's time, so only what it saw counts.
         now = (seen.groupBy("stream_id").agg(F.max(F.struct("received_ns", "newest", "seen")).alias("last")).select("stream_id", "last.*")
                .join(known.select("stream_id", "released"), "stream_id", "left").na.fill(0, ["released"]))
         free = F.coalesce(F.col("ts") < F.col("seen") - F.lit(wait_ns), F.lit(False))
-        placed = (numbered(pool).join(now, "stream_id")
+        placed = (numbered(pool, skip="late").join(now, "stream_id")
                   .select("stream_id", (F.col("position") + F.col("released")).alias("position"), "ts", "value",
-                          F.when(free, RELEASED).otherwise(WAITING).alias("kind")))
-        late = judged.where("late").select("stream_id", F.lit(None).cast("bigint").alias("position"), "ts", "value", F.lit(LATE).alias("kind"))
-        placed.union(late).write.mode("overwrite").partitionBy("kind").parquet(f"{folder}/rows/batch_id={number}")
+                          F.when(F.col("late"), LATE).when(free, RELEASED).otherwise(WAITING).alias("kind")))
+        placed.write.mode("overwrite").partitionBy("kind").parquet(f"{folder}/rows/batch_id={number}")
         left = (read_batches(spark, f"{folder}/rows", ROWS).where((F.col("batch_id") == number) & (F.col("kind") == RELEASED))
                 .groupBy("stream_id").agg(F.max("position").alias("_last")))
         (now.join(left, "stream_id", "left").withColumn("released", F.coalesce("_last", "released")).drop("_last")

@@ -67,3 +67,14 @@ def test_order_does_not_depend_on_micro_batches(spark, tmp_path, sf0001):
     con.execute(f"CREATE VIEW log_lines AS SELECT * FROM read_parquet('{tmp_path}/log_lines.parquet/*.parquet')")
     assert spark_rows(got) == duck_rows(con, live.TIME_ORDERED_STREAM_SQL)
     assert spark.read.parquet(f"{state}/rows").where("kind = 'released' and batch_id < 4").count() > 0
+
+
+def test_skipped_entries_take_no_place(spark):
+    from loglens.operators.sequences import numbered
+
+    # Made-up entries of one stream in two hours, two of them late.
+    hour = 3600 * 10**9
+    rows = [(1, 5, "b", False), (1, 5, None, False), (1, 1, "a", True), (1, hour, "c", False), (1, hour, "d", True)]
+    got = numbered(spark.createDataFrame(rows, "stream_id bigint, ts bigint, value string, late boolean"), skip="late")
+    assert {(r["ts"], r["value"], r["position"]) for r in got.collect()} == {
+        (5, None, 1), (5, "b", 2), (1, "a", None), (hour, "c", 3), (hour, "d", None)}
