@@ -28,10 +28,21 @@ def masked_words(value) -> "F.Column":
     return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), F.lit(SLOT)).otherwise(w))
 
 
+def has_words(value) -> "F.Column":
+    """Whether ``masked_words`` finds any, without splitting the line."""
+    return value.rlike(r"\S")
+
+
 def _slots(shapes: DataFrame, cluster: str, max_distinct: int, min_share: float) -> DataFrame:
-    """cluster, slots (array of positions that vary) from distinct shapes."""
-    sizes = shapes.groupBy(cluster).agg(F.count(F.lit(1)).alias("_shapes"))
-    per_pos = (shapes.select(cluster, F.posexplode("words").alias("pos", "w")).distinct()
+    """cluster, slots (array of positions that vary) from distinct shapes.
+
+    A position can't have more values than its cluster has shapes, so the words
+    of small clusters are never looked at.
+    """
+    sizes = (shapes.groupBy(cluster).agg(F.count(F.lit(1)).alias("_shapes"))
+             .where(F.col("_shapes") > max_distinct))
+    per_pos = (shapes.join(sizes, cluster, "left_semi")
+               .select(cluster, F.posexplode(F.transform("words", lambda w: F.xxhash64(w))).alias("pos", "w")).distinct()
                .groupBy(cluster, "pos").agg(F.count(F.lit(1)).alias("_d")))
     varying = (per_pos.join(sizes, cluster)
                .where((F.col("_d") > max_distinct) & (F.col("_d") > F.col("_shapes") * F.lit(min_share))))
@@ -59,7 +70,8 @@ def fill_slots(shapes: DataFrame, slots: list[DataFrame]) -> DataFrame:
 def learn_slots(entries: DataFrame, passes: int = 3, max_distinct: int = 8, min_share: float = 0.05) -> list[DataFrame]:
     """The slots that each pass finds over the distinct line shapes of all entries.
 
-    Clusters are keyed by 64-bit hashes (of the word count and first word,
+    Ends early when a pass over whole templates finds none, as later ones would
+    see the same lines. Clusters are keyed by 64-bit hashes (of the word count and first word,
     later of the whole template), so a long line does not copy its text onto
     every one of its word positions.
     """
@@ -68,14 +80,16 @@ def learn_slots(entries: DataFrame, passes: int = 3, max_distinct: int = 8, min_
     for i in range(passes):
         # Each pass reads its input twice (slots and lines); the checkpoints keep
         # the plan from doubling with every pass.
-        slots.append(_slots(shapes.withColumn("_c", _cluster(i == 0)), "_c", max_distinct, min_share).checkpoint())
+        found = _slots(shapes.withColumn("_c", _cluster(i == 0)), "_c", max_distinct, min_share).checkpoint()
+        if i and found.isEmpty():
+            break
+        slots.append(found)
         shapes = _fill(shapes, slots[-1], first=i == 0).distinct().checkpoint()
     return slots
 
 
 def _worded(entries: DataFrame) -> DataFrame:
-    return (entries.where(F.col("value").isNotNull()).withColumn("words", masked_words(F.col("value")))
-            .where(F.size("words") > 0))
+    return entries.where(has_words(F.col("value"))).withColumn("words", masked_words(F.col("value")))
 
 
 def mine_templates(entries: DataFrame, passes: int = 3, max_distinct: int = 8,
