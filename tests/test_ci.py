@@ -173,3 +173,12 @@ def test_templates_do_not_depend_on_the_number_of_streams(spark):
     for streams in (1, 50):
         lines = spark.createDataFrame([(i, u) for i in range(streams) for u in users], "stream_id bigint, value string")
         assert {r["template"] for r in mine_templates(lines).collect()} == {"session of <*> opened"}
+
+
+def test_lines_are_split_once_for_their_template(spark):
+    from loglens.operators.templates import _worded
+
+    lines = spark.createDataFrame([("a 1",), (" \t\n",), ("",), (None,), ("\x0bb ",)], "value string")
+    words = _worded(lines)
+    assert sorted(r["words"] for r in words.collect()) == [["a", "<*>"], ["b"]]
+    assert words._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
