@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.times import NS_PER_DAY, bucket_index
-from .templates import fill_slots, learn_slots, masked_words
+from .templates import fill_slots, has_words, learn_slots, masked_words
 
 
 def last_good_runs(runs: DataFrame) -> DataFrame:
@@ -49,11 +49,11 @@ def new_templates(runs: DataFrame, lines: DataFrame) -> DataFrame:
     slots = learn_slots(lines)
     pairs = last_good_runs(runs).checkpoint()
     wanted = pairs.select("run_id").union(pairs.select("baseline_run_id")).distinct()
-    shapes = (lines.where(F.col("value").isNotNull()).join(wanted, "run_id", "left_semi")
-              .select("run_id", "ts", masked_words(F.col("value")).alias("words")).where(F.size("words") > 0)
-              .groupBy("run_id", "words").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts")))
-    logged = (fill_slots(shapes, slots).groupBy("run_id", F.concat_ws(" ", "words").alias("template"))
-              .agg(F.sum("n").alias("lines"), F.min("first_ts").alias("first_ts"))).checkpoint()
+    words = (lines.where(has_words(F.col("value"))).join(wanted, "run_id", "left_semi")
+             .select("run_id", "ts", masked_words(F.col("value")).alias("words")))
+    # Few lines of one run look the same before their slots are filled, so they are only grouped after it.
+    logged = (fill_slots(words, slots).groupBy("run_id", F.concat_ws(" ", "words").alias("template"))
+              .agg(F.count(F.lit(1)).alias("lines"), F.min("ts").alias("first_ts"))).checkpoint()
     known = logged.select(F.col("run_id").alias("baseline_run_id"), "template")
     return (pairs.join(logged, "run_id").join(known, ["baseline_run_id", "template"], "left_anti")
             .select("run_id", "baseline_run_id", "template", "lines", "first_ts"))
