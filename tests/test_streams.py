@@ -110,3 +110,8 @@ def test_ranges_over_the_same_entries_are_spread_over_tasks(spark):
     joined = range_join(points, ranges, "key", "at", "lo", "hi", bucket_ns=10, tasks=16)
     assert joined.count() == 8000
     assert joined.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_rows_of_overlapping_batches_are_spread(spark, sf0001):
+    plan = jobs.stream_resume_entries(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan
