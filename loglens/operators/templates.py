@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 
 SLOT = "<*>"
+BROADCAST_CLUSTERS = 1_000_000
 
 
 def masked_words(value) -> "F.Column":
@@ -33,14 +34,23 @@ def has_words(value) -> "F.Column":
     return value.rlike(r"\S")
 
 
+def _beside_lines(clusters: DataFrame) -> DataFrame:
+    """A checkpointed table with one row per cluster, to be joined to lines without moving them.
+
+    One kind of line can make up most of a log; a shuffle by cluster would send
+    all of it to one task. Only a table of very many clusters is left to a shuffle.
+    """
+    return F.broadcast(clusters) if clusters.count() <= BROADCAST_CLUSTERS else clusters
+
+
 def _slots(shapes: DataFrame, cluster: str, max_distinct: int, min_share: float) -> DataFrame:
     """cluster, slots (array of positions that vary) from distinct shapes.
 
     A position can't have more values than its cluster has shapes, so the words
     of small clusters are never looked at.
     """
-    sizes = (shapes.groupBy(cluster).agg(F.count(F.lit(1)).alias("_shapes"))
-             .where(F.col("_shapes") > max_distinct))
+    sizes = _beside_lines(shapes.groupBy(cluster).agg(F.count(F.lit(1)).alias("_shapes"))
+                          .where(F.col("_shapes") > max_distinct).checkpoint())
     per_pos = (shapes.join(sizes, cluster, "left_semi")
                .select(cluster, F.posexplode(F.transform("words", lambda w: F.xxhash64(w))).alias("pos", "w")).distinct()
                .groupBy(cluster, "pos").agg(F.count(F.lit(1)).alias("_d")))
@@ -53,11 +63,19 @@ def _cluster(first: bool):
     return F.xxhash64(F.size("words"), F.col("words")[0]) if first else F.xxhash64("words")
 
 
+def _slot_flags(slots) -> "F.Column":
+    """An array with true at every position in ``slots``, so that a word finds its own by position."""
+    places = F.array_sort(slots)
+    before = F.concat(F.array(F.lit(-1)), F.slice(places, F.lit(1), F.size(places) - 1))
+    return F.flatten(F.zip_with(places, before, lambda at, last: F.concat(
+        F.array_repeat(F.lit(False), at - last - 1), F.array(F.lit(True)))))
+
+
 def _fill(shapes: DataFrame, slots: DataFrame, first: bool) -> DataFrame:
-    words = F.transform("words", lambda w, pos: F.when(
-        F.coalesce(F.array_contains(F.col("slots"), pos), F.lit(False)), F.lit(SLOT)).otherwise(w))
-    return (shapes.withColumn("_c", _cluster(first)).join(slots, "_c", "left")
-            .withColumn("words", words).drop("slots", "_c"))
+    flags = slots.select("_c", _slot_flags(F.col("slots")).alias("_flags"))
+    words = F.transform("words", lambda w, pos: F.when(F.get("_flags", pos), F.lit(SLOT)).otherwise(w))
+    return (shapes.withColumn("_c", _cluster(first)).join(flags, "_c", "left")
+            .withColumn("words", words).drop("_flags", "_c"))
 
 
 def fill_slots(shapes: DataFrame, slots: list[DataFrame]) -> DataFrame:
@@ -83,7 +101,7 @@ def learn_slots(entries: DataFrame, passes: int = 3, max_distinct: int = 8, min_
         found = _slots(shapes.withColumn("_c", _cluster(i == 0)), "_c", max_distinct, min_share).checkpoint()
         if i and found.isEmpty():
             break
-        slots.append(found)
+        slots.append(_beside_lines(found))
         shapes = _fill(shapes, slots[-1], first=i == 0).distinct().checkpoint()
     return slots
 

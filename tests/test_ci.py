@@ -182,3 +182,25 @@ def test_lines_are_split_once_for_their_template(spark):
     words = _worded(lines)
     assert sorted(r["words"] for r in words.collect()) == [["a", "<*>"], ["b"]]
     assert words._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_long_lines_find_their_slots_by_position(spark):
+    from loglens.operators.templates import SLOT, _slot_flags, fill_slots, learn_slots, masked_words
+
+    # Made-up lines of one first word and 400 words, of which every second varies.
+    lines = spark.createDataFrame([(" ".join(["dump"] + [f"{w}x" if i % 2 else "same" for i in range(399)]),) for w in "abcdefghijkl"], "value string")
+    slots = learn_slots(lines)
+    filled = fill_slots(lines.select(masked_words(F.col("value")).alias("words")), slots)
+    assert {tuple(r["words"]) for r in filled.collect()} == {("dump", *[SLOT if i % 2 else "same" for i in range(399)])}
+    assert spark.sql("select array(4, 0, 1) as s").select(_slot_flags(F.col("s"))).first()[0] == [True, True, False, False, True]
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_contains" not in plan
+
+
+def test_lines_of_one_kind_stay_spread_over_tasks(spark):
+    from loglens.operators.templates import fill_slots, learn_slots, masked_words
+
+    # Made-up lines that all have the same length and first word.
+    lines = spark.range(0, 4000, 1, 8).selectExpr("concat('session of ', translate(string(id), '0123456789', 'abcdefghij'), ' opened') as value")
+    filled = fill_slots(lines.select(masked_words(F.col("value")).alias("words")), learn_slots(lines))
+    assert filled.select(F.concat_ws(" ", "words").alias("t"), F.spark_partition_id().alias("task")).distinct().count() == 8
