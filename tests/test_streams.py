@@ -115,3 +115,15 @@ def test_ranges_over_the_same_entries_are_spread_over_tasks(spark):
 def test_rows_of_overlapping_batches_are_spread(spark, sf0001):
     plan = jobs.stream_resume_entries(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression" in plan
+
+
+def test_tasks_of_resumed_rows_grow_with_the_lines(spark, sf001, monkeypatch):
+    import re
+
+    from loglens.streaming import batches
+
+    monkeypatch.setattr(batches, "LINES_PER_TASK", 1)
+    plan = jobs.stream_resume_entries(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    tasks = int(re.search(r"RepartitionByExpression \[.*?\], (\d+)", plan)[1])
+    assert tasks > batches.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert tasks <= spark.read.parquet(f"{sf001}/log_lines.parquet").count()
